@@ -272,3 +272,37 @@ def country_code_anomalies(spark, folder):
 
 def column_quality_profile(spark, folder):
     return quality.column_quality_profile(tables.exchange_records(spark, folder))
+
+
+# Writers
+
+
+def _output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    if out_dir:
+        return out_dir
+    import uuid
+
+    from mobiflow.session import checkpoint_root
+
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def export_records(spark, folder, out_dir: str | None = None):
+    """Write the typed records as ';' files with a header line and return
+    the exported lines (source_file, line_no, line)."""
+    from mobiflow.sinks.records import export_lines, write_records
+
+    m = typed_records(spark, folder)
+    write_records(m, _output_dir(spark, out_dir, "export-records"))
+    return export_lines(m)
+
+
+def report_files(spark, folder, out_dir: str | None = None):
+    """Type the records once, compute all standard reports, write one
+    tab-separated folder per report and return (report, row_no, line)."""
+    from mobiflow.sinks.reports import report_files as write_all
+
+    base = _output_dir(spark, out_dir, "report-files")
+    table = f"{base}/exchange_table"
+    ingest.write_exchange_table(tables.exchange_records(spark, folder), table)
+    return write_all(spark, ingest.read_exchange_table(spark, table), base)

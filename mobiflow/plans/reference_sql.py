@@ -16,7 +16,9 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 # Statements that read the raw tables directly rather than the typed views.
-RAW_STATEMENTS = {"typed_records", "scan_exchange_lines", "typed_lines", "column_quality_profile"}
+RAW_STATEMENTS = {"typed_records", "scan_exchange_lines"}
+# Statements that also read ``scanned`` (split legacy lines) and ``typed_lines``.
+LINE_STATEMENTS = {"ingest_exchange_lines", "ingest_line_rejects", "ingest_all_sources"}
 
 
 def _read(name: str) -> str:
@@ -38,6 +40,9 @@ def reference_sql(name: str) -> str:
         "typed AS (SELECT * EXCLUDE (n_fields, reason) FROM typed_all WHERE reason IS NULL),\n"
         + _read("stay_views")
     )
+    if name in LINE_STATEMENTS:
+        typed_lines = _read("typed_records").replace("FROM exchange_records", "FROM scanned")
+        views += ",\nscanned AS (" + _read("scan_exchange_lines") + "),\ntyped_lines AS (" + typed_lines + ")"
     if body[:4].upper() == "WITH":
         return views + ",\n" + body[4:].lstrip()
     return views + "\n" + body
