@@ -17,8 +17,8 @@ from mobiflow.schema import CODE_DOMAINS
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Signed decimal text once a decimal comma has become a point: 5, 5.5, 5., .5
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-# MM/yyyy or MM-yyyy
-MONTH_YEAR_PATTERN = r"^[0-9]{2}[/-][0-9]{4}$"
+# MM/yyyy or MM-yyyy with a month from 01 to 12
+MONTH_YEAR_PATTERN = r"^(0[1-9]|1[0-2])[/-][0-9]{4}$"
 # yyyy-MM-dd
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # dd-MMM-yyyy HH.mm.ss with a three-letter month name in any case
@@ -68,14 +68,20 @@ def decimal_bad(c) -> Column:
 
 
 def _month_year(raw: Column) -> Column:
-    iso = F.concat(F.substring(raw, 4, 4), F.lit("-"), F.substring(raw, 1, 2), F.lit("-01"))
-    return F.when(raw.rlike(MONTH_YEAR_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    # The pattern guarantees a real month and the caller excludes year 0000,
+    # so make_date cannot fail here.
+    return F.when(
+        raw.rlike(MONTH_YEAR_PATTERN),
+        F.make_date(F.substring(raw, 4, 4).cast("int"), F.substring(raw, 1, 2).cast("int"), F.lit(1)),
+    )
 
 
 def _iso_date(raw: Column) -> Column:
+    # Spark's string-to-date cast is a hand-written parser; it gives null for
+    # impossible days such as 2011-02-30.
     return F.when(
         raw.rlike(ISO_DATE_PATTERN) & (F.substring(raw, 1, 4) != "0000"),
-        F.try_to_date(raw, "yyyy-MM-dd"),
+        raw.try_cast("date"),
     )
 
 
@@ -86,7 +92,7 @@ def _long_date(raw: Column) -> Column:
     )
     return F.when(
         raw.rlike(LONG_DATE_PATTERN) & (month > 0) & (F.substring(raw, 8, 4) != "0000"),
-        F.try_to_date(iso, "yyyy-MM-dd"),
+        iso.try_cast("date"),
     )
 
 

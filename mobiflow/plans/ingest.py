@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.typing import (
     code_value,
-    date_bad,
     date_value,
-    decimal_bad,
     decimal_value,
     flag_value,
-    integer_bad,
     integer_value,
     present_count,
     text_value,
@@ -68,19 +65,31 @@ def typed_field(name: str) -> Column:
     return expr.alias(name)
 
 
+def _raw(name: str) -> str:
+    return f"_raw_{name}"
+
+
 def number_bad() -> Column:
+    """A non-empty age, length or grant whose typed value is null.
+
+    Reads the typed columns next to their raw text (``_raw_<name>``), so the
+    parsing expressions are evaluated once per row.
+    """
     bad = F.lit(False)
-    for c in INTEGER_FIELDS:
-        bad = bad | integer_bad(c)
-    for c in DECIMAL_FIELDS:
-        bad = bad | decimal_bad(c)
+    for c in INTEGER_FIELDS + DECIMAL_FIELDS:
+        bad = bad | ((F.coalesce(F.col(_raw(c)), F.lit("")) != "") & F.col(c).isNull())
     return bad
 
 
 def dates_bad() -> Column:
+    """A 7- or 20-character start date (other than a 0000 placeholder)
+    whose typed value is null."""
     bad = F.lit(False)
     for c in DATE_FIELDS:
-        bad = bad | date_bad(c)
+        raw = F.coalesce(F.col(_raw(c)), F.lit(""))
+        n = F.length(raw)
+        checked = ((n == 7) & ~raw.endswith("0000")) | (n == 20)
+        bad = bad | (checked & F.col(c).isNull())
     return bad
 
 
@@ -93,20 +102,24 @@ def reject_reason(width_ok: Column) -> Column:
     )
 
 
-def _typed(df: DataFrame, n_fields: Column, width_ok: Column, keep: list[str]) -> DataFrame:
-    return df.select(
+def _typed(df: DataFrame, n_fields: Column, width_ok, keep: list[str]) -> DataFrame:
+    """Two projections: typed values (each parsed once), then the reason
+    from typed values and raw text.  The optimizer keeps them apart because
+    merging would evaluate the parsing expressions twice."""
+    checked = INTEGER_FIELDS + DECIMAL_FIELDS + DATE_FIELDS
+    values = df.select(
         *keep,
+        *[F.col(c).alias(_raw(c)) for c in checked],
         *[typed_field(c) for c in FIELDS],
         n_fields.alias("n_fields"),
-        reject_reason(width_ok).alias("reason"),
     )
+    return values.select(*keep, *FIELDS, "n_fields", reject_reason(width_ok(F.col("n_fields"))).alias("reason"))
 
 
 def type_records(raw: DataFrame) -> DataFrame:
     """Split records with typed fields, ``n_fields`` (present fields) and
     ``reason`` (null when the row is accepted)."""
-    n = present_count(FIELDS)
-    return _typed(raw, n, n >= MIN_FIELDS, PROVENANCE)
+    return _typed(raw, present_count(FIELDS), lambda n: n >= MIN_FIELDS, PROVENANCE)
 
 
 def ingest_records(raw: DataFrame) -> DataFrame:
@@ -145,9 +158,9 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 def type_lines(scanned: DataFrame) -> DataFrame:
     """Scanned lines with typed fields and ``reason``; 7 to 17 pieces pass
     the width check and missing fields count as ''."""
-    n = F.col("n_fields")
-    width_ok = (n >= MIN_FIELDS) & (n <= len(FIELDS))
-    return _typed(scanned, n, width_ok, PROVENANCE + ["raw_line"])
+    return _typed(
+        scanned, F.col("n_fields"), lambda n: (n >= MIN_FIELDS) & (n <= len(FIELDS)), PROVENANCE + ["raw_line"]
+    )
 
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
