@@ -306,3 +306,30 @@ def report_files(spark, folder, out_dir: str | None = None):
     table = f"{base}/exchange_table"
     ingest.write_exchange_table(tables.exchange_records(spark, folder), table)
     return write_all(spark, ingest.read_exchange_table(spark, table), base)
+
+
+# Approximate aggregates
+
+
+def approx_distinct_institutions(spark, folder):
+    from mobiflow.plans import approx
+
+    return approx.approx_distinct_institutions(typed_records(spark, folder))
+
+
+def approx_age_quantiles(spark, folder):
+    from mobiflow.plans import approx
+
+    return approx.approx_age_quantiles(typed_records(spark, folder))
+
+
+def approx_grant_quantiles(spark, folder):
+    from mobiflow.plans import approx
+
+    return approx.approx_grant_quantiles(typed_records(spark, folder))
+
+
+def approx_top_host_institutions(spark, folder):
+    from mobiflow.plans import approx
+
+    return approx.approx_top_host_institutions(typed_records(spark, folder))
