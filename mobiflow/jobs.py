@@ -333,3 +333,18 @@ def approx_top_host_institutions(spark, folder):
     from mobiflow.plans import approx
 
     return approx.approx_top_host_institutions(typed_records(spark, folder))
+
+
+# Network
+
+
+def institution_rank(spark, folder):
+    from mobiflow.graph import network
+
+    return network.institution_rank(typed_records(spark, folder))
+
+
+def institution_components(spark, folder):
+    from mobiflow.graph import network
+
+    return network.institution_components(typed_records(spark, folder))
