@@ -116,10 +116,11 @@ def _typed(df: DataFrame, n_fields: Column, width_ok, keep: list[str]) -> DataFr
     return values.select(*keep, *FIELDS, "n_fields", reject_reason(width_ok(F.col("n_fields"))).alias("reason"))
 
 
-def type_records(raw: DataFrame) -> DataFrame:
+def type_records(raw: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
     """Split records with typed fields, ``n_fields`` (present fields) and
-    ``reason`` (null when the row is accepted)."""
-    return _typed(raw, present_count(FIELDS), lambda n: n >= MIN_FIELDS, PROVENANCE)
+    ``reason`` (null when the row is accepted); ``extra`` columns of the
+    input are carried along."""
+    return _typed(raw, present_count(FIELDS), lambda n: n >= MIN_FIELDS, PROVENANCE + list(extra))
 
 
 def ingest_records(raw: DataFrame) -> DataFrame:

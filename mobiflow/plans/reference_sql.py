@@ -37,7 +37,7 @@ def reference_sql(name: str) -> str:
         return body
     views = (
         "WITH typed_all AS (" + _read("typed_records") + "),\n"
-        "typed AS (SELECT * EXCLUDE (n_fields, reason) FROM typed_all WHERE reason IS NULL),\n"
+        "typed AS (SELECT * EXCLUDE (n_fields, reason, raw_home_country) FROM typed_all WHERE reason IS NULL),\n"
         + _read("stay_views")
     )
     if name in LINE_STATEMENTS:

@@ -19,6 +19,7 @@ SELECT
   coalesce(language_taught, '') AS language_taught,
   d_study_grant AS study_grant,
   d_placement_grant AS placement_grant,
+  country_of_home_institution AS raw_home_country,
   n_fields,
   CASE
     WHEN n_fields < 7 THEN 'width'
