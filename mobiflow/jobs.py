@@ -348,3 +348,30 @@ def institution_components(spark, folder):
     from mobiflow.graph import network
 
     return network.institution_components(typed_records(spark, folder))
+
+
+# Learned models
+
+
+def grant_regression(spark, folder):
+    from mobiflow.ml import models
+
+    return models.grant_regression(typed_records(spark, folder))
+
+
+def full_year_classifier(spark, folder):
+    from mobiflow.ml import models
+
+    return models.full_year_classifier(typed_records(spark, folder))
+
+
+def destination_recommender(spark, folder):
+    from mobiflow.ml import models
+
+    return models.destination_recommender(typed_records(spark, folder))
+
+
+def institution_clusters(spark, folder):
+    from mobiflow.ml import models
+
+    return models.institution_clusters(typed_records(spark, folder))

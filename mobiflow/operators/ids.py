@@ -1,0 +1,33 @@
+"""Dense integer ids for text keys, assigned without the driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Hash buckets used to number keys in parallel; the offset table has one
+# row per bucket, so broadcasting it is bounded by this constant.
+ID_BUCKETS = 1024
+
+
+def dense_ids(keys: DataFrame, col: str, name: str = "id", buckets: int = ID_BUCKETS) -> DataFrame:
+    """(col, id) with ids 0..n-1 for the distinct values of ``col``.
+
+    Values are hashed into buckets; each bucket numbers its own values with
+    a window, and a running sum over the per-bucket sizes gives each bucket
+    its offset.  No step gathers all values in one task.
+    """
+    distinct = keys.select(col).distinct().withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_b",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    within = F.row_number().over(Window.partitionBy("_b").orderBy(col)) - 1
+    return (
+        distinct.withColumn("_w", within)
+        .join(F.broadcast(offsets), "_b")
+        .select(col, (F.col("_off") + F.col("_w")).cast("int").alias(name))
+    )
