@@ -73,16 +73,20 @@ def weighted_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
-    rounds_per_checkpoint: int = 5,
+    tolerance: float = 1e-11,
+    check_every: int = 5,
     max_rounds: int = 2000,
 ) -> DataFrame:
     """(node, rank): random-walk importance over weighted edges.
 
     r(v) = (1 - d)/N + d * (sum over u -> v of r(u) * w(u, v) / W(u) + D/N),
     with W(u) the total weight leaving u and D the rank held by nodes without
-    outgoing edges (spread evenly).  Power iteration from the uniform vector
-    until the summed absolute change falls below ``tolerance``; ranks sum to 1.
+    outgoing edges (spread evenly).  Power iteration from the uniform vector;
+    every ``check_every`` rounds the summed absolute change of the last round
+    is measured, and iteration stops below ``tolerance``.  Ranks sum to 1.
+
+    Each round reads only checkpointed tables (the transition table and the
+    previous ranks), so no round recomputes earlier ones.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -93,33 +97,29 @@ def weighted_rank(
     )
     sinks = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    rounds = 0
-    while rounds < max_rounds:
-        current = ranks
-        for _ in range(rounds_per_checkpoint):
-            flow = (
-                transitions.join(current.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-            )
-            dangling = current.join(sinks, "node").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            current = current.join(flow, "node", "left").select(
-                "node",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))
-                ).alias("rank"),
-            )
-            rounds += 1
-        current = current.checkpoint()
-        change = (
-            current.join(ranks.withColumnRenamed("rank", "before"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
-            .first()[0]
+    for rounds in range(1, max_rounds + 1):
+        flow = (
+            transitions.join(ranks.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        ranks = current
-        if change is not None and change < tolerance:
-            break
+        dangling = ranks.join(sinks, "node").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        new = ranks.join(flow, "node", "left").select(
+            "node",
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))
+            ).alias("rank"),
+        ).checkpoint()
+        if rounds % check_every == 0:
+            change = (
+                new.join(ranks.withColumnRenamed("rank", "before"), "node")
+                .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
+                .first()[0]
+            )
+            if change is not None and change < tolerance:
+                return new
+        ranks = new
     return ranks
 
 

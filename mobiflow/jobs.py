@@ -277,23 +277,21 @@ def column_quality_profile(spark, folder):
 # Writers
 
 
-def _output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    if out_dir:
-        return out_dir
-    import uuid
-
+def _run_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A new run folder under ``out_dir`` (default: the checkpoint folder)."""
     from mobiflow.session import checkpoint_root
+    from mobiflow.sinks.reports import new_run_folder
 
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return new_run_folder(out_dir or f"{checkpoint_root(spark).rstrip('/')}/{name}")
 
 
 def export_records(spark, folder, out_dir: str | None = None):
-    """Write the typed records as ';' files with a header line and return
-    the exported lines (source_file, line_no, line)."""
+    """Write the typed records as ';' files with a header line (in a new run
+    folder under ``out_dir``) and return the exported lines."""
     from mobiflow.sinks.records import export_lines, write_records
 
     m = typed_records(spark, folder)
-    write_records(m, _output_dir(spark, out_dir, "export-records"))
+    write_records(m, _run_folder(spark, out_dir, "export-records"))
     return export_lines(m)
 
 
@@ -302,10 +300,10 @@ def report_files(spark, folder, out_dir: str | None = None):
     tab-separated folder per report and return (report, row_no, line)."""
     from mobiflow.sinks.reports import report_files as write_all
 
-    base = _output_dir(spark, out_dir, "report-files")
-    table = f"{base}/exchange_table"
+    run = _run_folder(spark, out_dir, "report-files")
+    table = f"{run}/exchange_table"
     ingest.write_exchange_table(tables.exchange_records(spark, folder), table)
-    return write_all(spark, ingest.read_exchange_table(spark, table), base)
+    return write_all(spark, ingest.read_exchange_table(spark, table), f"{run}/output")
 
 
 # Approximate aggregates
@@ -375,3 +373,11 @@ def institution_clusters(spark, folder):
     from mobiflow.ml import models
 
     return models.institution_clusters(typed_records(spark, folder))
+
+
+def stay_length_distribution(spark, folder):
+    return breakdowns.stay_length_distribution(typed_records(spark, folder))
+
+
+def late_deliveries(spark, folder):
+    return quality.late_deliveries(tables.exchange_records(spark, folder))

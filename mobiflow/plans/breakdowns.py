@@ -167,3 +167,31 @@ def top_institution_pairs(m: DataFrame, k: int = 10) -> DataFrame:
     return rank_within(counts, ["country"], "n", k).select(
         "country", "home_institution", "host_institution", "n", "rank"
     )
+
+
+def stay_length_distribution(m: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per (destination, mobility type) of study and placement stays with a
+    positive length: count, mean length (3 decimals) and approximate
+    quartiles of the length, for planning grant budgets."""
+    rows = m.where(F.col("mobility_type").isin("S", "P")).select(
+        destination().alias("destination"), "mobility_type", stay_length().alias("stay_length")
+    )
+    q = F.percentile_approx("stay_length", [0.25, 0.5, 0.75], accuracy)
+    return (
+        rows.where(F.col("destination").isNotNull() & (F.col("stay_length") > 0))
+        .groupBy("destination", "mobility_type")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            round_half_down(F.avg("stay_length"), 3).alias("mean_length"),
+            q.alias("_q"),
+        )
+        .select(
+            "destination",
+            "mobility_type",
+            "n",
+            "mean_length",
+            F.col("_q")[0].alias("p25"),
+            F.col("_q")[1].alias("p50"),
+            F.col("_q")[2].alias("p75"),
+        )
+    )

@@ -8,9 +8,12 @@ is the number of rows sharing that pair.
 
 Plan, all distributed:
 
-1. pair counts: rows per (home, host) pair - one small aggregation;
-2. anchor candidates: distinct (age, home text, host text) with the smallest
-   pair each - records collapse to distinct code combinations;
+1. one aggregation collapses the records to distinct (age, home code,
+   host code, pair) combinations with their row counts; both following
+   steps read it, so Spark computes it once and reuses its shuffle;
+2. pair counts: rows per (home, host) pair, summed from step 1;
+   anchor candidates: distinct (age, home text, host text) with the
+   smallest pair each;
 3. the prefix match becomes an equi-join: each candidate is expanded into
    every prefix of its home text (bounded by the code's length) and joined
    on (age, prefix) with the distinct request contents, then filtered on the
@@ -52,25 +55,38 @@ def _answer(requests: DataFrame, candidates: DataFrame, counts: DataFrame) -> Da
     )
 
 
-def _candidates(m: DataFrame, home_text: Column, host_text: Column, home: Column, host: Column) -> DataFrame:
-    return (
-        m.where(F.col("age").isNotNull())
-        .groupBy("age", home_text.alias("home_text"), host_text.alias("host_text"))
-        .agg(F.min(F.struct(home.alias("home"), host.alias("host"))).alias("best"))
+def _combinations(m: DataFrame, home_text: Column, host_text: Column, home: Column, host: Column) -> DataFrame:
+    return m.groupBy(
+        "age",
+        home_text.alias("home_text"),
+        host_text.alias("host_text"),
+        home.alias("home"),
+        host.alias("host"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _from_combinations(combos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    counts = combos.groupBy("home", "host").agg(F.sum("rows").alias("n"))
+    candidates = (
+        combos.where(F.col("age").isNotNull())
+        .groupBy("age", "home_text", "host_text")
+        .agg(F.min(F.struct("home", "host")).alias("best"))
     )
+    return candidates, counts
 
 
 def companions_for_requests(m: DataFrame, requests: DataFrame) -> DataFrame:
     """Country companions for every request (request_id, home_code, host_code, age)."""
-    home, host = F.col(HOME), F.col(HOST)
-    counts = m.groupBy(home.alias("home"), host.alias("host")).agg(F.count(F.lit(1)).alias("n"))
-    candidates = _candidates(m, code_tail("home_institution"), code_tail("host_institution"), home, host)
+    combos = _combinations(
+        m, code_tail("home_institution"), code_tail("host_institution"), F.col(HOME), F.col(HOST)
+    )
+    candidates, counts = _from_combinations(combos)
     return _answer(requests, candidates, counts)
 
 
 def university_companions_for_requests(m: DataFrame, requests: DataFrame) -> DataFrame:
     """University companions for every request, matching on university keys."""
     hk, tk = institution_key("home_institution"), institution_key("host_institution")
-    counts = m.groupBy(hk.alias("home"), tk.alias("host")).agg(F.count(F.lit(1)).alias("n"))
-    candidates = _candidates(m, hk, tk, hk, tk)
+    combos = _combinations(m, hk, tk, hk, tk)
+    candidates, counts = _from_combinations(combos)
     return _answer(requests, candidates, counts)

@@ -185,7 +185,7 @@ def ingest_all(records: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def write_exchange_table(raw: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_exchange_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Type split records and write accepted and refused rows in one pass.
 
     The output is one parquet table partitioned by ``status`` ('accepted' or

@@ -141,3 +141,22 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
         F.count_distinct("value").alias("distinct_values"),
         F.count_if("invalid").alias("invalid"),
     )
+
+
+def late_deliveries(raw: DataFrame) -> DataFrame:
+    """Per claimed academic year (the ``ayYYYY`` folder of the file name):
+    delivery files, rows, and rows in files that arrived after that academic
+    year ended (1 September of the following year, UTC)."""
+    year = F.regexp_extract("source_file", r"^ay([0-9]{4})", 1)
+    files = raw.groupBy("source_file").agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("rows"))
+    dated = files.where(year != "").withColumn("academic_year", year.cast("int"))
+    year_end = F.make_timestamp(
+        F.col("academic_year") + 1, F.lit(9), F.lit(1), F.lit(0), F.lit(0), F.lit(0), timezone=F.lit("UTC")
+    )
+    late = F.col("received_at") >= year_end
+    return dated.groupBy("academic_year").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows").alias("rows"),
+        F.count_if(late).alias("late_files"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).alias("late_rows"),
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import code_label
 from mobiflow.functions.stay import destination, extended, grant_amount, period, start_date, stay_length

@@ -16,7 +16,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 # Statements that read the raw tables directly rather than the typed views.
-RAW_STATEMENTS = {"typed_records", "scan_exchange_lines"}
+RAW_STATEMENTS = {"typed_records", "scan_exchange_lines", "late_deliveries", "column_quality_profile"}
 # Statements that also read ``scanned`` (split legacy lines) and ``typed_lines``.
 LINE_STATEMENTS = {"ingest_exchange_lines", "ingest_line_rejects", "ingest_all_sources"}
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import code_tail, institution_city, institution_key, language, well_formed_country
-from mobiflow.functions.rounding import round_half_down
 from mobiflow.functions.stay import destination, extended, grant_amount, period, start_date, stay_length
 from mobiflow.operators.aggregates import count_by, mean_of, rate_by, share_by
 from mobiflow.operators.joins import flow_balance, peers_of
@@ -170,27 +169,34 @@ def country_companions(m: DataFrame, home: str = "CIUDA-R", host: str = "VASTERA
 
     Anchors have ``age`` and codes whose text from the 4th character starts
     with ``home`` and ``host``; the smallest country pair among them is used.
-    No anchor gives 0.
+    No anchor gives 0.  Records are first collapsed to distinct (countries,
+    age, codes) combinations with counts; the anchor search and the peer
+    count both read that aggregate, which Spark computes once.
     """
+    combos = m.groupBy(HOME, HOST, "age", "home_institution", "host_institution").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
     anchor = (
         (F.col("age") == age)
         & code_tail("home_institution").startswith(home)
         & code_tail("host_institution").startswith(host)
     )
-    peers = peers_of(m.select(HOME, HOST, "age", "home_institution", "host_institution"), anchor, [HOME, HOST])
-    return _label(peers.agg(F.count(F.lit(1)).alias("n")), "COUNTRY_COMPANIONS", "n")
+    peers = peers_of(combos, anchor, [HOME, HOST])
+    return _label(peers.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n")), "COUNTRY_COMPANIONS", "n")
 
 
 def university_companions(m: DataFrame, home: str = "CIUDA-R", host: str = "VASTERA", age: int = 22) -> DataFrame:
     """Rows sharing the home and host university keys of a reference student."""
-    keyed = m.select(
+    combos = m.groupBy(
         "age",
         institution_key("home_institution").alias("home_key"),
         institution_key("host_institution").alias("host_key"),
-    )
+    ).agg(F.count(F.lit(1)).alias("rows"))
     anchor = (F.col("age") == age) & F.col("home_key").startswith(home) & F.col("host_key").startswith(host)
-    peers = peers_of(keyed, anchor, ["home_key", "host_key"])
-    return _label(peers.agg(F.count(F.lit(1)).alias("n")), "UNIVERSITY_COMPANIONS", "n")
+    peers = peers_of(combos, anchor, ["home_key", "host_key"])
+    return _label(
+        peers.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n")), "UNIVERSITY_COMPANIONS", "n"
+    )
 
 
 # Report name -> (function with default parameters, key columns).

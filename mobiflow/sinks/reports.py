@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -35,40 +36,46 @@ def report_lines(m: DataFrame, reports: dict | None = None) -> DataFrame:
     return rows.select("report", F.row_number().over(w).cast("int").alias("row_no"), "line")
 
 
-def write_report_lines(lines: DataFrame, path: str) -> None:
+def write_report_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one headerless folder per report (``<path>/report=<name>``),
-    lines in row order, replacing earlier output; Spark's committer writes
-    ``_SUCCESS`` once every report has been written."""
+    lines in row order; Spark's committer writes ``_SUCCESS`` once every
+    report has been written, and a failing report fails the whole job."""
     (
         lines.repartition("report")
         .sortWithinPartitions("report", "row_no")
         .select("report", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("report")
         .text(path)
     )
 
 
-def write_report(df: DataFrame, path: str, keys: list[str]) -> None:
+def write_report(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
     """Write one report as headerless tab-separated text in key order."""
     types = dict(df.dtypes)
     line = F.concat_ws("\t", *[value_text(c, types[c]) for c in df.columns])
-    df.orderBy(*keys).select(line.alias("value")).write.mode("overwrite").text(path)
+    df.orderBy(*keys).select(line.alias("value")).write.mode(mode).text(path)
+
+
+def new_run_folder(base: str) -> str:
+    """A new folder under ``base`` for one run, named by UTC time so that the
+    newest run sorts last.  Earlier runs are never touched: the newest run
+    replaces them as the current output."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def report_files(spark: SparkSession, m: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Compute every standard report with default parameters and write them.
 
-    The numbered lines are first written as a parquet table under
-    ``out_dir/lines`` (one job computing all reports), then rendered as one
-    text folder per report under ``out_dir/reports``.  Returns the lines
-    table read back.  Without ``out_dir`` the output goes to a new folder
-    under the session's checkpoint folder.
+    Each run writes into a new run folder under ``out_dir`` (by default the
+    session's checkpoint folder): the numbered lines as a parquet table
+    ``lines`` (one job computing all reports), then one text folder per
+    report under ``reports``.  Returns the lines table read back.
     """
-    if out_dir is None:
-        out_dir = f"{checkpoint_root(spark).rstrip('/')}/report-files-{uuid.uuid4().hex}"
-    lines_path = f"{out_dir}/lines"
-    report_lines(m).write.mode("overwrite").parquet(lines_path)
+    run = new_run_folder(out_dir or f"{checkpoint_root(spark).rstrip('/')}/report-files")
+    lines_path = f"{run}/lines"
+    report_lines(m).write.parquet(lines_path)
     written = spark.read.parquet(lines_path)
-    write_report_lines(written, f"{out_dir}/reports")
+    write_report_lines(written, f"{run}/reports")
     return written

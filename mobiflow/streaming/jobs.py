@@ -5,17 +5,19 @@ lines; the file source picks new files up in arrival (modification) order,
 ``max_files_per_trigger`` at a time, and records what each micro-batch read
 in its checkpoint.
 
-Exactly once: every micro-batch writes its output to its own folder
-``<out>/batch_id=<n>`` with overwrite.  If a batch is replayed after a
-failure it reads the same files (the offsets are in the checkpoint) and
-replaces its own folder, so nothing is lost or doubled.  Readers read the
-table folder and drop ``batch_id``.
-
-Running counts use update mode: each batch writes only the groups it
-changed, with their new totals; ``read_latest`` keeps the newest row per
-group.  No watermark is set, so late files still update old groups; the
-state holds one row per group (countries, destination-months, days), which
-stays small however many records arrive.
+Exactly once, without deleting anything: the typed rows and the refused
+rows go to Spark's parquet file sink, one streaming query each.  The sink
+records every committed micro-batch in its ``_spark_metadata`` log and
+readers of the folder see only committed files, so a batch replayed after a
+failure neither loses nor doubles rows.
+
+Running counts use update mode: each micro-batch appends the groups it
+changed, with their new totals, under ``<out>/batch_id=<n>``;
+``read_latest`` keeps the newest row per group.  A replayed batch appends
+the same totals again, which the newest-row rule absorbs.  No watermark is
+set, so late files still update old groups; the state holds one row per
+group (countries, destination-months, days), which stays small however many
+records arrive.
 """
 
 from __future__ import annotations
@@ -51,24 +53,39 @@ def _batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
 
-def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def _split_writer(accepted_cols: list[str], rejected_cols: list[str], table: str, quarantine: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.persist()
-        typed.where(F.col("reason").isNull()).select(*accepted_cols).write.mode("overwrite").parquet(
-            _batch_path(table, batch_id)
-        )
-        typed.where(F.col("reason").isNotNull()).select(*rejected_cols).write.mode("overwrite").parquet(
-            _batch_path(quarantine, batch_id)
-        )
-        typed.unpersist()
+def _to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start(path)
 
-    return handle
+
+class IngestQueries:
+    """The two streaming queries of an ingest: accepted rows and quarantine."""
+
+    def __init__(self, accepted: StreamingQuery, quarantined: StreamingQuery):
+        self.accepted = accepted
+        self.quarantined = quarantined
+
+    def awaitTermination(self) -> None:
+        self.accepted.awaitTermination()
+        self.quarantined.awaitTermination()
+
+    def stop(self) -> None:
+        self.accepted.stop()
+        self.quarantined.stop()
+
+
+def _start_split(typed: DataFrame, accepted_cols, rejected_cols, table, quarantine, checkpoint, available_now):
+    root = checkpoint.rstrip("/")
+    accepted = typed.where(F.col("reason").isNull()).select(*accepted_cols)
+    rejected = typed.where(F.col("reason").isNotNull()).select(*rejected_cols)
+    return IngestQueries(
+        _to_files(accepted, table, f"{root}/accepted", available_now),
+        _to_files(rejected, quarantine, f"{root}/quarantine", available_now),
+    )
 
 
 def start_record_ingest(
@@ -79,11 +96,11 @@ def start_record_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> IngestQueries:
     """Type arriving split records; append accepted rows to ``table`` and
     refused rows with their reason to ``quarantine``."""
     typed = type_records(record_stream(spark, landing, max_files_per_trigger))
-    return _start(typed, _split_writer(EXCHANGE_COLUMNS, REJECT_COLUMNS, table, quarantine), checkpoint, available_now)
+    return _start_split(typed, EXCHANGE_COLUMNS, REJECT_COLUMNS, table, quarantine, checkpoint, available_now)
 
 
 def start_line_ingest(
@@ -94,21 +111,21 @@ def start_line_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
+) -> IngestQueries:
     """Type arriving legacy lines; skipped header and blank lines go nowhere."""
     typed = type_lines(scan_lines(line_stream(spark, landing, max_files_per_trigger)))
-    return _start(typed, _split_writer(EXCHANGE_COLUMNS, LINE_REJECT_COLUMNS, table, quarantine), checkpoint, available_now)
+    return _start_split(typed, EXCHANGE_COLUMNS, LINE_REJECT_COLUMNS, table, quarantine, checkpoint, available_now)
 
 
 def read_appended(spark: SparkSession, table: str, schema_columns: list[str] | None = None) -> DataFrame:
-    """The appended table: every micro-batch folder, without ``batch_id``."""
-    df = spark.read.parquet(table).drop("batch_id")
+    """The appended table as committed by the file sink."""
+    df = spark.read.parquet(table)
     return df.select(*schema_columns) if schema_columns else df
 
 
 def _update_writer(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        batch.write.mode("append").parquet(_batch_path(out, batch_id))
 
     return handle
 
@@ -116,13 +133,17 @@ def _update_writer(out: str):
 def start_running_counts(
     counts: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain a streaming aggregation: each micro-batch writes the groups it changed."""
-    return _start(counts, _update_writer(out), checkpoint, available_now, mode="update")
+    """Maintain a streaming aggregation: each micro-batch appends the groups it changed."""
+    writer = counts.writeStream.outputMode("update").foreachBatch(_update_writer(out)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now).start()
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current result of a running count: the newest row written per group."""
     df = spark.read.parquet(out)
+    # Rows of a replayed batch repeat the same totals, so any newest row will do.
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 

@@ -82,3 +82,23 @@ def test_top_hosts(m):
             assert host not in got
     for host, est in got.items():
         assert abs(est - counts[host]) <= 0.001 * total
+
+
+def test_stay_length_distribution(m):
+    from mobiflow.functions.stay import stay_length
+    from mobiflow.plans import breakdowns
+
+    lengths = {}
+    rows = m.where(F.col("mobility_type").isin("S", "P")).select(
+        destination().alias("d"), "mobility_type", stay_length().alias("x")
+    )
+    for r in rows.where(F.col("d").isNotNull() & (F.col("x") > 0)).collect():
+        lengths.setdefault((r.d, r.mobility_type), []).append(r.x)
+    got = breakdowns.stay_length_distribution(m).collect()
+    assert {(r.destination, r.mobility_type) for r in got} == set(lengths)
+    for r in got:
+        vals = lengths[(r.destination, r.mobility_type)]
+        assert r.n == len(vals)
+        assert abs(r.mean_length - sum(vals) / len(vals)) <= 0.0005 + 1e-9
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert _rank_ok(vals, v, q), (r, q)

@@ -79,4 +79,4 @@ def test_line_ingest(spark, data_root, scratch):
     _same(
         stream.read_appended(spark, f"{scratch}/quarantine", stream.LINE_REJECT_COLUMNS), ingest.line_rejects(lines)
     )
-    assert os.path.isdir(f"{scratch}/ckpt/offsets")
+    assert os.path.isdir(f"{scratch}/ckpt/accepted/offsets") and os.path.isdir(f"{scratch}/table/_spark_metadata")

@@ -40,8 +40,9 @@ def test_report_files(spark, data_root, scratch):
     lines = report_sink.report_files(spark, m, f"{scratch}/reports")
     names = {r.report for r in lines.select("report").distinct().collect()}
     assert len(names) == 21
-    assert os.path.exists(f"{scratch}/reports/reports/_SUCCESS")
-    folder = f"{scratch}/reports/reports/report=sent_by_country"
+    (run,) = os.listdir(f"{scratch}/reports")
+    assert os.path.exists(f"{scratch}/reports/{run}/reports/_SUCCESS")
+    folder = f"{scratch}/reports/{run}/reports/report=sent_by_country"
     text = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
     first = text.splitlines()
     assert all("\t" in line for line in first)
@@ -49,3 +50,11 @@ def test_report_files(spark, data_root, scratch):
     assert keys == sorted(keys)
     numbered = lines.where(F.col("report") == "sent_by_country").orderBy("row_no").collect()
     assert [r.line for r in numbered] == first
+
+
+def test_report_files_keep_earlier_runs(spark, data_root, scratch):
+    m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001"))
+    report_sink.report_files(spark, m.limit(10), f"{scratch}/out")
+    report_sink.report_files(spark, m, f"{scratch}/out")
+    runs = sorted(os.listdir(f"{scratch}/out"))
+    assert len(runs) == 2
