@@ -133,21 +133,22 @@ def record_rejects(raw: DataFrame) -> DataFrame:
     return type_records(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
+def scan_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Split legacy lines into the 17 raw text fields.
 
     One trailing carriage return is dropped (``raw_line``).  Empty lines and
     lines starting with the header name HOMEINSTITUTION are skipped.  Trailing
-    ';' are removed and the rest split on ';' with no quoting; ``n_fields`` is
-    the number of pieces, the first 17 fill the fields and the others are
-    ignored.  A line of only ';' has one empty field.
+    separators are removed and the rest split on ``sep`` with no quoting;
+    ``n_fields`` is the number of pieces, the first 17 fill the fields and the
+    others are ignored.  A line of only separators has one empty field.
     """
+    quoted = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
     line = F.col("line")
     raw_line = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
     kept = lines.withColumn("raw_line", raw_line).where(
         (F.col("raw_line") != "") & ~F.col("raw_line").startswith(HEADER_NAMES[0])
     )
-    pieces = F.split(F.regexp_replace(F.col("raw_line"), r";+\z", ""), ";", -1)
+    pieces = F.split(F.regexp_replace(F.col("raw_line"), f"(?:{quoted})+\\z", ""), quoted, -1)
     return kept.withColumn("_pieces", pieces).select(
         *PROVENANCE,
         "raw_line",
@@ -195,7 +196,14 @@ def write_exchange_table(raw: DataFrame, path: str, mode: str = "errorifexists")
     typed = type_records(raw).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
-    typed.write.mode(mode).partitionBy("status").parquet(path)
+    # A local sort by home country inside each task (no shuffle) gives the
+    # parquet row groups tight country ranges, so country filters skip data.
+    (
+        typed.sortWithinPartitions("status", "country_of_home_institution")
+        .write.mode(mode)
+        .partitionBy("status")
+        .parquet(path)
+    )
 
 
 def read_exchange_table(spark, path: str) -> DataFrame:

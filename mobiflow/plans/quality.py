@@ -122,24 +122,53 @@ def column_quality_profile(raw: DataFrame) -> DataFrame:
     """Per raw field: nulls, empties, distinct non-null values and values the
     ingest would refuse or type to null.
 
-    The 17 fields are unpivoted into (field, value, invalid) cells and
-    aggregated once; the distinct count is a two-phase distinct aggregation.
+    Null, empty and unusable counts come from one aggregation over the
+    records (one row of per-field counters, partially aggregated per task).
+    Distinct counts come from (field, value) pairs: each task drops repeated
+    pairs before the shuffle, and the second aggregation counts values per
+    field.
     """
-    cells = raw.select(
+    counters = raw.agg(
+        *[
+            agg
+            for c in FIELDS
+            for agg in (
+                F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
+                F.count_if(F.col(c) == "").alias(f"{c}__empties"),
+                F.count_if(_invalid(c)).alias(f"{c}__invalid"),
+            )
+        ]
+    )
+    per_field = counters.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("field"), F.col(c).alias("value"), _invalid(c).alias("invalid"))
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.col(f"{c}__nulls").alias("nulls"),
+                        F.col(f"{c}__empties").alias("empties"),
+                        F.col(f"{c}__invalid").alias("invalid"),
+                    )
                     for c in FIELDS
                 ]
             )
-        ).alias("cell")
-    ).select("cell.*")
-    return cells.groupBy("field").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("value") == "").alias("empties"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.count_if("invalid").alias("invalid"),
+        ).alias("f")
+    ).select("f.*")
+    pairs = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in FIELDS])).alias("p")
+    ).select("p.field", "p.value")
+    distinct = (
+        pairs.where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return per_field.join(distinct, "field", "left").select(
+        "field",
+        "nulls",
+        "empties",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+        "invalid",
     )
 
 

@@ -48,3 +48,15 @@ def delivery_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line"),
     )
+
+
+def scan_delimited(spark: SparkSession, paths: list[str] | str, sep: str = ";") -> DataFrame:
+    """Read delimited delivery files into the 17 raw text fields by position.
+
+    Lines are split by ``scan_lines``: empty fields stay '', missing trailing
+    fields are null, header lines and blank lines are skipped.  No quoting is
+    understood (the deliveries use none).
+    """
+    from mobiflow.plans.ingest import scan_lines
+
+    return scan_lines(delivery_lines(spark, paths), sep)

@@ -58,3 +58,21 @@ def test_report_files_keep_earlier_runs(spark, data_root, scratch):
     report_sink.report_files(spark, m, f"{scratch}/out")
     runs = sorted(os.listdir(f"{scratch}/out"))
     assert len(runs) == 2
+
+
+def test_scan_delimited_files(spark, scratch):
+    from mobiflow.sources.tables import scan_delimited
+    from tests.fixtures import GOLDEN_LINES
+
+    # Invented delivery lines written as text files with two separators.
+    for name, sep in (("semi", ";"), ("tab", "\t")):
+        folder = f"{scratch}/{name}"
+        os.makedirs(folder)
+        with open(f"{folder}/delivery.csv", "w") as out:
+            out.write("HOMEINSTITUTION" + sep + "X\n")
+            for line in GOLDEN_LINES:
+                out.write(line.replace(";", sep) + "\n")
+        scanned = scan_delimited(spark, folder, sep).collect()
+        assert len(scanned) == len(GOLDEN_LINES)
+        by_home = {r.home_institution: r for r in scanned if r.home_institution == "S  LUND01"}
+        assert by_home["S  LUND01"].n_fields == 7 and by_home["S  LUND01"].length_study_period is None
