@@ -105,15 +105,34 @@ def reject_reason(width_ok: Column) -> Column:
 def _typed(df: DataFrame, n_fields: Column, width_ok, keep: list[str]) -> DataFrame:
     """Two projections: typed values (each parsed once), then the reason
     from typed values and raw text.  The optimizer keeps them apart because
-    merging would evaluate the parsing expressions twice."""
+    merging would evaluate the parsing expressions twice.
+
+    The first projection also carries ``_task`` (the task's partition id).
+    Being nondeterministic, it stops Catalyst from pushing the accept/refuse
+    filters below the parsing: pushed down, the filter would inline every
+    parsing expression (and, for lines, the split) once per reference.
+    """
     checked = INTEGER_FIELDS + DECIMAL_FIELDS + DATE_FIELDS
     values = df.select(
         *keep,
         *[F.col(c).alias(_raw(c)) for c in checked],
         *[typed_field(c) for c in FIELDS],
         n_fields.alias("n_fields"),
+        F.spark_partition_id().alias("_task"),
     )
-    return values.select(*keep, *FIELDS, "n_fields", reject_reason(width_ok(F.col("n_fields"))).alias("reason"))
+    return values.select(
+        *keep, *FIELDS, "n_fields", reject_reason(width_ok(F.col("n_fields"))).alias("reason"), "_task"
+    )
+
+
+def accepted_rows(typed: DataFrame) -> DataFrame:
+    """Rows of a typed table that passed every check."""
+    return typed.where(F.col("reason").isNull() & (F.col("_task") >= 0))
+
+
+def refused_rows(typed: DataFrame) -> DataFrame:
+    """Rows of a typed table that failed a check."""
+    return typed.where(F.col("reason").isNotNull() & (F.col("_task") >= 0))
 
 
 def type_records(raw: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
@@ -125,12 +144,12 @@ def type_records(raw: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
 
 def ingest_records(raw: DataFrame) -> DataFrame:
     """Accepted split records as the typed exchange table; repeated rows kept."""
-    return type_records(raw).where(F.col("reason").isNull()).select(*EXCHANGE_COLUMNS)
+    return accepted_rows(type_records(raw)).select(*EXCHANGE_COLUMNS)
 
 
 def record_rejects(raw: DataFrame) -> DataFrame:
     """Refused split records with the reason and the present-field count."""
-    return type_records(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return refused_rows(type_records(raw)).select(*REJECT_COLUMNS)
 
 
 def scan_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -167,15 +186,13 @@ def type_lines(scanned: DataFrame) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Accepted legacy lines as the typed exchange table."""
-    return type_lines(scan_lines(lines)).where(F.col("reason").isNull()).select(*EXCHANGE_COLUMNS)
+    return accepted_rows(type_lines(scan_lines(lines))).select(*EXCHANGE_COLUMNS)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Legacy lines that are neither skipped nor accepted, with the reason."""
-    return (
-        type_lines(scan_lines(lines))
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "line_no", "raw_line", "n_fields", "reason")
+    return refused_rows(type_lines(scan_lines(lines))).select(
+        "source_file", "line_no", "raw_line", "n_fields", "reason"
     )
 
 
@@ -193,7 +210,7 @@ def write_exchange_table(raw: DataFrame, path: str, mode: str = "errorifexists")
     'rejected'), so the raw input is scanned once; ``read_exchange_table``
     and ``read_rejects`` prune to their partition.
     """
-    typed = type_records(raw).withColumn(
+    typed = type_records(raw).drop("_task").withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
     # A local sort by home country inside each task (no shuffle) gives the

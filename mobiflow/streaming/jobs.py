@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mobiflow.functions.stay import destination, start_date
-from mobiflow.plans.ingest import REJECT_COLUMNS, ingest_records, scan_lines, type_lines, type_records
+from mobiflow.plans.ingest import (
+    REJECT_COLUMNS,
+    accepted_rows,
+    ingest_records,
+    refused_rows,
+    scan_lines,
+    type_lines,
+    type_records,
+)
 from mobiflow.schema import EXCHANGE_COLUMNS, RAW_LINE_SCHEMA, RAW_RECORD_SCHEMA
 
 LINE_REJECT_COLUMNS = ["source_file", "line_no", "raw_line", "n_fields", "reason"]
@@ -80,8 +88,8 @@ class IngestQueries:
 
 def _start_split(typed: DataFrame, accepted_cols, rejected_cols, table, quarantine, checkpoint, available_now):
     root = checkpoint.rstrip("/")
-    accepted = typed.where(F.col("reason").isNull()).select(*accepted_cols)
-    rejected = typed.where(F.col("reason").isNotNull()).select(*rejected_cols)
+    accepted = accepted_rows(typed).select(*accepted_cols)
+    rejected = refused_rows(typed).select(*rejected_cols)
     return IngestQueries(
         _to_files(accepted, table, f"{root}/accepted", available_now),
         _to_files(rejected, quarantine, f"{root}/quarantine", available_now),
