@@ -50,19 +50,12 @@ def delivery_file_summary(raw: DataFrame) -> DataFrame:
 def duplicate_records(m: DataFrame) -> DataFrame:
     """Records delivered more than once, compared on the 17 typed fields.
 
-    A first aggregation shuffles only a 64-bit fingerprint of each record
-    (partially aggregated per task) to find fingerprints seen twice; only
-    the records carrying such a fingerprint are then grouped exactly, so the
-    full-width shuffle covers the duplicates, not the whole table.  Hash
-    collisions only add candidates, which the exact grouping discards.
+    One exact aggregation over the fields (nulls group together).  Each task
+    first collapses repeated (record, file) pairs, so even a record copied
+    into a third of all rows reaches the shuffle once per task and file.
     """
-    # xxhash64 skips null inputs, so each field is hashed with its null flag.
-    fp = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in FIELDS]).alias("_fp")
-    keyed = m.select(*FIELDS, "source_file", fp)
-    repeated = keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_fp")
-    candidates = keyed.join(repeated, "_fp", "left_semi")
     return (
-        candidates.groupBy(*FIELDS)
+        m.groupBy(*FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .where(F.col("copies") > 1)
     )
