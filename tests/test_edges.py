@@ -10,6 +10,7 @@ from mobiflow.functions import rounding, stay
 from mobiflow.plans import ingest, reports
 from tests.fixtures import lines_df, record_rows_df
 
+# A made-up full record; the tests below vary one field at a time.
 FULL = ["E  TEST01", "ES", "22", "F", "1", "S", "S  HOST01", "SE", "", "5", "0", "09/2011", "", "N", "EN", "100", "0"]
 
 

@@ -1,4 +1,4 @@
-"""Learned models: quality on the contract rows and on held-out rows."""
+"""Learned models: quality on the rows each job scores and on held-out rows."""
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator

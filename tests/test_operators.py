@@ -26,6 +26,7 @@ from mobiflow.operators import (
 
 
 def test_filters(spark):
+    # Institution codes and countries below are made up for the test.
     df = spark.createDataFrame(
         [("E  MADRID01", "ES", 3.0), ("E  VIGO02", "es", None), ("", "???", -1.0), (None, "FR", 0.0)],
         "code string, country string, x double",
