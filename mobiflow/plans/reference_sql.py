@@ -43,6 +43,8 @@ def reference_sql(name: str) -> str:
     if name in LINE_STATEMENTS:
         typed_lines = _read("typed_records").replace("FROM exchange_records", "FROM scanned")
         views += ",\nscanned AS (" + _read("scan_exchange_lines") + "),\ntyped_lines AS (" + typed_lines + ")"
+    if body.upper().startswith("WITH RECURSIVE"):
+        return "WITH RECURSIVE " + views[len("WITH ") :] + ",\n" + body[len("WITH RECURSIVE") :].lstrip()
     if body[:4].upper() == "WITH":
         return views + ",\n" + body[4:].lstrip()
     return views + "\n" + body
