@@ -36,11 +36,17 @@ def share_by(df: DataFrame, keys: list, within: list | None = None, decimals: in
     """Each group's fraction of the rows, optionally within ``within`` groups.
 
     Counts first, then divides each count by the sum of counts over its
-    ``within`` group; the window runs over the (small) count table only.
+    ``within`` group (a window partitioned by ``within`` over the count
+    table).  Without ``within`` the grand total is a scalar subquery over
+    the same count table, whose shuffle Spark reuses, so no step gathers the
+    groups into one task.
     """
     within = within or []
     counts = count_by(df, *within, *keys)
-    total = F.sum("n").over(Window.partitionBy(*within)) if within else F.sum("n").over(Window.partitionBy())
+    if within:
+        total = F.sum("n").over(Window.partitionBy(*within))
+    else:
+        total = counts.select(F.sum("n")).scalar()
     return counts.select(
         *within, *keys, round_half_down(F.col("n") / total, decimals).alias(name)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.operators.aggregates import count_by
@@ -44,9 +44,8 @@ def peers_of(df: DataFrame, anchor: Column, keys: list[str]) -> DataFrame:
 def attach_total(df: DataFrame, col: str | None = None, name: str = "total") -> DataFrame:
     """Put the grand total (row count or sum of ``col``) on every row.
 
-    Meant for aggregated tables: the unpartitioned window gathers its input
-    into one task.
+    The total is a scalar subquery, computed by its own aggregation and
+    handed to every task as a constant.
     """
-    w = Window.partitionBy()
-    expr = F.count(F.lit(1)).over(w) if col is None else F.sum(col).over(w)
-    return df.withColumn(name, expr)
+    expr = F.count(F.lit(1)) if col is None else F.sum(col)
+    return df.withColumn(name, df.select(expr).scalar())
