@@ -50,11 +50,20 @@ def write_report_lines(lines: DataFrame, path: str, mode: str = "errorifexists")
     )
 
 
-def write_report(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
-    """Write one report as headerless tab-separated text in key order."""
+def write_report(
+    df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists", single_file: bool = False
+) -> None:
+    """Write one report as headerless tab-separated text in key order.
+
+    ``single_file`` writes one part file, for small reports only: the sorted
+    partitions are concatenated in order by a single task.
+    """
     types = dict(df.dtypes)
     line = F.concat_ws("\t", *[value_text(c, types[c]) for c in df.columns])
-    df.orderBy(*keys).select(line.alias("value")).write.mode(mode).text(path)
+    ordered = df.orderBy(*keys).select(line.alias("value"))
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode(mode).text(path)
 
 
 def new_run_folder(base: str) -> str:

@@ -76,3 +76,15 @@ def test_scan_delimited_files(spark, scratch):
         assert len(scanned) == len(GOLDEN_LINES)
         by_home = {r.home_institution: r for r in scanned if r.home_institution == "S  LUND01"}
         assert by_home["S  LUND01"].n_fields == 7 and by_home["S  LUND01"].length_study_period is None
+
+
+def test_write_single_report_file(spark, data_root, scratch):
+    m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001"))
+    from mobiflow.plans import reports
+
+    report_sink.write_report(reports.sent_by_country(m), f"{scratch}/one", ["country"], single_file=True)
+    parts = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
+    assert len(parts) == 1
+    lines = open(os.path.join(f"{scratch}/one", parts[0])).read().splitlines()
+    keys = [line.split("\t")[0] for line in lines]
+    assert keys == sorted(keys) and len(keys) == reports.sent_by_country(m).count()
