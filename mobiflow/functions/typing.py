@@ -23,8 +23,6 @@ MONTH_YEAR_PATTERN = r"^(0[1-9]|1[0-2])[/-][0-9]{4}$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # dd-MMM-yyyy HH.mm.ss with a three-letter month name in any case
 LONG_DATE_PATTERN = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} ([01][0-9]|2[0-3])[.][0-5][0-9][.][0-5][0-9]$"
-# English month abbreviations, January to December.
-MONTH_NAMES = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
 def _col(c) -> Column:
@@ -86,13 +84,12 @@ def _iso_date(raw: Column) -> Column:
 
 
 def _long_date(raw: Column) -> Column:
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.upper(F.substring(raw, 4, 3)))
-    iso = F.concat(
-        F.substring(raw, 8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.substring(raw, 1, 2)
-    )
+    # The pattern fixes the shape (three-letter month, valid time of day);
+    # Spark's date parser reads English month names in any case and gives
+    # null for impossible days such as 31-APR.
     return F.when(
-        raw.rlike(LONG_DATE_PATTERN) & (month > 0) & (F.substring(raw, 8, 4) != "0000"),
-        iso.try_cast("date"),
+        raw.rlike(LONG_DATE_PATTERN) & (F.substring(raw, 8, 4) != "0000"),
+        F.try_to_date(F.substring(raw, 1, 11), "dd-MMM-yyyy"),
     )
 
 
