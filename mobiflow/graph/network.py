@@ -2,9 +2,8 @@
 
 Nodes are the distinct non-empty institution codes (sender or host); a
 directed edge u -> v carries the number of exchanges from u to v.  Both
-algorithms iterate over DataFrames: each round is a join of the edge table
-with the current node values and an aggregation by node, so every round is
-distributed.  Every few rounds the node values are written with
+algorithms iterate over DataFrames: each round joins and aggregates by node,
+so every round is distributed.  Each round's result is written with
 ``checkpoint()`` to the session's checkpoint folder, which cuts the lineage
 and lets a lost executor recompute from the last written state.
 """
@@ -30,43 +29,60 @@ def institution_edges(m: DataFrame) -> DataFrame:
     return count_by(rows, F.col("home_institution").alias("src"), F.col("host_institution").alias("dst"), name="w")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, rounds_per_checkpoint: int = 2, max_rounds: int = 10000) -> DataFrame:
+def _nearest_minimum(pairs: DataFrame) -> DataFrame:
+    """(u, m): the smallest node among u and its listed neighbours."""
+    return pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hang every neighbour larger than u on the smallest node around u."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return (
+        both.join(_nearest_minimum(both), "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang u and its smaller neighbours on the smallest of them."""
+    down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    lowest = _nearest_minimum(down)
+    moved = down.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node, edges
-    taken in both directions.
+    (src, dst) taken in both directions.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; it stops when a round changes nothing.
-    Rounds needed grow with the graph's diameter, not its size.
+    Alternates large-star and small-star steps, which keep the components and
+    turn each into a star around its smallest node.  The rounds grow with the
+    logarithm of the component size, also on long chains; the loop ends only
+    when a round leaves the links as they were, so labels are always final.
+    Each round is checkpointed.  Null ends of edges are ignored.
     """
     checkpoint_root(nodes.sparkSession)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    undirected = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    rounds = 0
-    while rounds < max_rounds:
-        current = labels
-        for _ in range(rounds_per_checkpoint):
-            offered = (
-                undirected.join(current.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("component").alias("offer"))
-            )
-            current = current.join(offered, "node", "left").select(
-                "node", F.least("component", F.coalesce("offer", "component")).alias("component")
-            )
-            rounds += 1
-        current = current.checkpoint()
-        changed = (
-            current.join(labels.withColumnRenamed("component", "before"), "node")
-            .where(F.col("component") != F.col("before"))
-            .limit(1)
-            .count()
-        )
-        labels = current
-        if changed == 0:
+    links = (
+        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+        .checkpoint()
+    )
+    mark = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint()
+        seen = links.agg(
+            F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("v", "u"))
+        ).first()
+        if tuple(seen) == mark:
             break
-    return labels
+        mark = tuple(seen)
+    centre = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.select("node").join(centre, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def weighted_rank(
@@ -84,13 +100,17 @@ def weighted_rank(
     outgoing edges (spread evenly).  Power iteration from the uniform vector;
     every ``check_every`` rounds the summed absolute change of the last round
     is measured, and iteration stops below ``tolerance``.  Ranks sum to 1.
+    Raises RuntimeError when ``max_rounds`` did not suffice.
 
     Each round reads only checkpointed tables (the transition table and the
     previous ranks), so no round recomputes earlier ones.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    nodes, edges = nodes.checkpoint(), edges.checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = (
         edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
@@ -120,7 +140,7 @@ def weighted_rank(
             if change is not None and change < tolerance:
                 return new
         ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still moved by more than {tolerance} after {max_rounds} rounds")
 
 
 def institution_rank(m: DataFrame, **kwargs) -> DataFrame:
@@ -130,7 +150,9 @@ def institution_rank(m: DataFrame, **kwargs) -> DataFrame:
     )
 
 
-def institution_components(m: DataFrame, **kwargs) -> DataFrame:
-    return connected_components(institution_nodes(m), institution_edges(m), **kwargs).select(
+def institution_components(m: DataFrame) -> DataFrame:
+    checkpoint_root(m.sparkSession)
+    nodes, edges = institution_nodes(m).checkpoint(), institution_edges(m).checkpoint()
+    return connected_components(nodes, edges).select(
         F.col("node").alias("institution"), "component"
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -30,14 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    progress there.  The folder must be on storage every executor sees, so
-    no default is invented here.
+    progress there.  On a cluster the folder must be on storage that every
+    executor sees, so it has to be set; only a session that runs in a single
+    process gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
