@@ -13,15 +13,19 @@ threshold.  The join never compares all pairs of a group:
    shingle in their prefixes under every order.  The first order puts rare
    shingles first and proposes the candidates; the others are checked on each
    pair before its full sets are compared.
-3. In each prefix group all texts are first compared with one pivot.  That
-   joins nearly all copies into components; then every pair that shares a
-   prefix shingle but lies in different components is compared, so no link
-   between components is lost.
+3. In each prefix group all texts are compared with one pivot, the one with
+   the fewest shingles of its own.  A text that does not link to the pivot can
+   link to another member only through a shingle that the pivot lacks, unless
+   that member is smaller than a bound that the comparison gives.  Shingles
+   that pivots lack form the next groups, until none is left.  Pairs under the
+   bound and those of groups of at most ``FEW`` are compared directly.  Large groups of copies thus cost about one
+   comparison for each text, and no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Text compared within a task before its shingles are sent out.
 SLICE_BYTES = 8 << 20
+#: Members of a later group that are compared with each other without a pivot.
+FEW = 100
 #: Orders besides the first: each sorts shingles by a hash with its own seed.
 EXTRA_ORDERS = (101, 202)
 
@@ -149,10 +155,11 @@ def _prefix(shingles_in_order: Column, n: Column, percent: int) -> Column:
 
 
 def candidate_sets(repeated: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(set_id, n, shingles, prefix, prefixes): sets that can still link to another.
+    """(set_id, n, own, shingles, prefix, prefixes): sets that can still link to another.
 
-    ``shingles`` are those shared with other candidates, ``prefix`` the rare
-    ones of them, ``prefixes`` the prefixes under the other orders.
+    ``shingles`` are those shared with other candidates and ``own`` is the
+    share of the rest; ``prefix`` are the rarest shared ones, ``prefixes``
+    the prefixes under the other orders.
     """
     able = (
         repeated.groupBy("set_id")
@@ -176,76 +183,83 @@ def candidate_sets(repeated: DataFrame, sets: DataFrame, percent: int = PERCENT)
     return ranked.select(
         "set_id",
         "n",
+        (1 - F.size("shingles") / F.col("n")).alias("own"),
         "shingles",
         _prefix(F.col("shingles"), F.col("n"), percent).alias("prefix"),
         F.array(*(ordered(seed) for seed in EXTRA_ORDERS)).alias("prefixes"),
     )
 
 
-def verified_links(pairs: DataFrame, candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(src, dst): pairs that pass the other orders' filters and reach the threshold."""
+def compare(pairs: DataFrame, candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Each pair (pivot, set_id) with the set's ``n`` and ``own``, whether the
+    two are ``linked``, and how the set may still link to a third one.
+
+    That one shares one of the ``others``, shingles that the pivot lacks, or
+    holds at most ``free`` shingles.  Only pairs that share a prefix under
+    every further order are verified.
+    """
     a, b = (
-        candidates.select(*(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "shingles", "prefixes")))
+        candidates.select(*(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "own", "shingles", "prefixes")))
         for side in "ab"
     )
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     passes = F.lit(True)
     for k in range(len(EXTRA_ORDERS)):
         passes = passes & F.arrays_overlap(F.col("prefixes_a")[k], F.col("prefixes_b")[k])
+    shared = F.size("shingles_b") - F.size("others")
     similar = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
     return (
-        pairs.join(a, pairs["src"] == a["set_id_a"])
-        .join(b, F.col("dst") == b["set_id_b"])
-        .where(F.when(passes, similar).otherwise(False))
-        .select("src", "dst")
+        pairs.join(a, F.col("pivot") == F.col("set_id_a"))
+        .join(b, F.col("set_id") == F.col("set_id_b"))
+        .withColumn("others", F.array_except("shingles_b", "shingles_a"))
+        .select(
+            "pivot",
+            "set_id",
+            F.col("n_b").alias("n"),
+            F.col("own_b").alias("own"),
+            F.when(passes, similar).otherwise(False).alias("linked"),
+            "others",
+            # Two sets of n and m shingles link from an intersection of percent * (n + m) / (100 + percent).
+            (F.floor(shared * (100 + percent) / percent) - F.col("n_b")).alias("free"),
+        )
     )
 
 
 def link_sets(candidates: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(set_id, component) over all links between different candidate sets."""
+    # Similar sets lie in the same or in neighbouring size bands.
+    band = F.floor(F.log("n") / float(np.log(100 / percent))) if percent < 100 else F.col("n")
+    groups = candidates.select("set_id", "n", "own", F.explode("prefix").alias("shingle"), band.alias("band"))
+    groups = groups.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    groups = groups.select("set_id", "n", "own", F.xxhash64("shingle", "band").alias("group"))
+    links = [candidates.select(F.col("set_id").alias("src"), F.col("set_id").alias("dst"))]
+    while True:
+        pivots = groups.groupBy("group").agg(F.min(F.struct("own", "set_id")).getField("set_id").alias("pivot"))
+        pairs = groups.join(pivots, "group").where("set_id != pivot").select("pivot", "set_id").distinct()
+        compared = compare(pairs, candidates, percent).checkpoint()
+        if compared.isEmpty():
+            break
+        links.append(compared.where("linked").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst")))
+        a, b = compared.where("not linked").alias("a"), compared.alias("b")
+        under = (F.col("b.n") <= F.col("a.free")) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
+        small = a.join(b, (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.set_id") != F.col("b.set_id")) & under)
+        left = compared.select("set_id", "n", "own", "linked", "pivot", F.explode("others").alias("other"))
+        left = left.select("set_id", "n", "own", "linked", F.xxhash64("pivot", "other").alias("group"))
+        # Members that all link to the pivot are in one component already.
+        unsettled = left.groupBy("group").agg(F.count("*").alias("held"), F.bool_and("linked").alias("settled"))
+        left = left.join(unsettled.where("held > 1 and not settled"), "group").checkpoint()
+        a, b = (left.where(F.col("held") <= FEW).alias(side) for side in "ab")
+        alike = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
+        open_pair = (F.col("a.set_id") < F.col("b.set_id")) & ~(F.col("a.linked") & F.col("b.linked")) & alike
+        few = a.join(b, (F.col("a.group") == F.col("b.group")) & open_pair)
+        ends = F.least("a.set_id", "b.set_id").alias("pivot"), F.greatest("a.set_id", "b.set_id").alias("set_id")
+        direct = compare(small.select(*ends).unionByName(few.select(*ends)).distinct(), candidates, percent)
+        direct = direct.where("linked").select(F.col("pivot").alias("src"), F.col("set_id").alias("dst"))
+        links.append(direct.checkpoint())
+        groups = left.where(F.col("held") > FEW).select("set_id", "n", "own", "group")
     nodes = candidates.select(F.col("set_id").alias("node"))
-    # The set with the smallest share of unshared shingles is closest to what its copies have in common.
-    held = candidates.select(
-        "set_id",
-        "n",
-        F.struct((1 - F.size("shingles") / F.col("n")).alias("own"), "set_id").alias("rank"),
-        F.explode("prefix").alias("shingle"),
-    )
-    pivots = held.groupBy("shingle").agg(F.min("rank").getField("set_id").alias("src"), F.count("*").alias("held"))
-    spokes = (
-        held.join(pivots.where("held > 1").select("shingle", "src"), "shingle")
-        .where("src != set_id")
-        .select("src", F.col("set_id").alias("dst"))
-        .distinct()
-    )
-    links = verified_links(spokes, candidates, percent).checkpoint()
-    labels = connected_components(nodes, links).checkpoint()
-    labelled = held.join(labels, held["set_id"] == labels["node"]).select("set_id", "n", "shingle", "component")
-    mixed = (
-        labelled.groupBy("shingle")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low != high")
-        .select("shingle")
-    )
-    left = labelled.join(mixed, "shingle").checkpoint()
-    a, b = left.alias("a"), left.alias("b")
-    across = (
-        a.join(
-            b,
-            (F.col("a.shingle") == F.col("b.shingle"))
-            & (F.col("a.component") < F.col("b.component"))
-            & (F.col("a.n") * 100 >= F.col("b.n") * percent)
-            & (F.col("b.n") * 100 >= F.col("a.n") * percent),
-        )
-        .select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst"))
-        .distinct()
-        # Pairs with a pivot are decided already.
-        .join(spokes, ["src", "dst"], "left_anti")
-        .join(spokes.select(F.col("src").alias("dst"), F.col("dst").alias("src")), ["src", "dst"], "left_anti")
+    return connected_components(nodes, reduce(DataFrame.unionByName, links)).select(
+        F.col("node").alias("set_id"), "component"
     )
-    more = verified_links(across, candidates, percent)
-    stars = labels.select(F.col("node").alias("src"), F.col("component").alias("dst")).where("src != dst")
-    return connected_components(nodes, stars.unionByName(more)).select(F.col("node").alias("set_id"), "component")
 
 
 def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

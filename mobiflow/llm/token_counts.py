@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from mobiflow.llm.words import slices
 
 #: Words remembered in a task before the memory is cleared and filled anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Token budget above which a text is flagged.
 LIMIT = 512
 
