@@ -10,7 +10,7 @@ from mobiflow.schema import CODE_LABELS
 # Letters-and-hyphens city part followed by the digits of an institution code.
 CITY_PATTERN = r"([A-Z-]+)([0-9]+)"
 # A well-formed country code: one or more capital letters A to Z.
-COUNTRY_CODE_PATTERN = r"^[A-Z]+$"
+COUNTRY_CODE_PATTERN = r"^[A-Z]+\z"
 
 
 def _col(c) -> Column:

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from mobiflow.schema import CODE_DOMAINS
 
+# All patterns end in \z: $ would also match before a final line break.
 # Signed integer text, as accepted for the age field.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Signed decimal text once a decimal comma has become a point: 5, 5.5, 5., .5
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # MM/yyyy or MM-yyyy with a month from 01 to 12
-MONTH_YEAR_PATTERN = r"^(0[1-9]|1[0-2])[/-][0-9]{4}$"
+MONTH_YEAR_PATTERN = r"^(0[1-9]|1[0-2])[/-][0-9]{4}\z"
 # yyyy-MM-dd
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # dd-MMM-yyyy HH.mm.ss with a three-letter month name in any case
-LONG_DATE_PATTERN = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} ([01][0-9]|2[0-3])[.][0-5][0-9][.][0-5][0-9]$"
+LONG_DATE_PATTERN = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} ([01][0-9]|2[0-3])[.][0-5][0-9][.][0-5][0-9]\z"
 
 
 def _col(c) -> Column:

@@ -12,13 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mobiflow.operators.filters import filter_equals
 from mobiflow.plans import breakdowns, companions, ingest, quality, records, reports
 from mobiflow.sources import tables
 
 
-def typed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The accepted split records as the typed exchange table."""
-    return ingest.ingest_records(tables.exchange_records(spark, folder))
+def typed_records(spark: SparkSession, folder: str, **kept: str) -> DataFrame:
+    """Accepted records; ``kept`` names text columns and the value to keep.
+
+    Text columns are typed unchanged, so the raw rows are filtered, at the
+    scan, before the others are parsed.
+    """
+    raw = tables.exchange_records(spark, folder)
+    return ingest.ingest_records(filter_equals(raw, kept) if kept else raw)
 
 
 # Ingest and scans
@@ -63,12 +69,12 @@ def sent_received_ratio(spark, folder):
     return reports.sent_received_ratio(typed_records(spark, folder))
 
 
-def sent_by_institution(spark, folder):
-    return reports.sent_by_institution(typed_records(spark, folder))
+def sent_by_institution(spark, folder, country="ES"):
+    return reports.sent_by_institution(typed_records(spark, folder, country_of_home_institution=country), country)
 
 
-def received_by_institution(spark, folder):
-    return reports.received_by_institution(typed_records(spark, folder))
+def received_by_institution(spark, folder, country="ES"):
+    return reports.received_by_institution(typed_records(spark, folder, country_of_host_institution=country), country)
 
 
 def preferred_destination(spark, folder):
@@ -83,8 +89,8 @@ def average_age(spark, folder):
     return reports.average_age(typed_records(spark, folder))
 
 
-def average_age_sent(spark, folder):
-    return reports.average_age_sent(typed_records(spark, folder))
+def average_age_sent(spark, folder, country="ES"):
+    return reports.average_age_sent(typed_records(spark, folder, country_of_home_institution=country), country)
 
 
 def average_age_received(spark, folder):
@@ -95,8 +101,8 @@ def gender_share(spark, folder):
     return reports.gender_share(typed_records(spark, folder))
 
 
-def gender_share_sent(spark, folder):
-    return reports.gender_share_sent(typed_records(spark, folder))
+def gender_share_sent(spark, folder, country="ES"):
+    return reports.gender_share_sent(typed_records(spark, folder, country_of_home_institution=country), country)
 
 
 def gender_share_received(spark, folder):
@@ -127,8 +133,8 @@ def average_grant(spark, folder):
     return reports.average_grant(typed_records(spark, folder))
 
 
-def average_grant_sent(spark, folder):
-    return reports.average_grant_sent(typed_records(spark, folder))
+def average_grant_sent(spark, folder, country="ES"):
+    return reports.average_grant_sent(typed_records(spark, folder, country_of_home_institution=country), country)
 
 
 def type_level_share(spark, folder):
@@ -244,7 +250,9 @@ def stay_classification(spark, folder):
 
 
 def filter_cohort(spark, folder):
-    return records.filter_cohort(typed_records(spark, folder))
+    cohort = records.DEFAULT_COHORT
+    country = cohort["country_of_home_institution"]
+    return records.filter_cohort(typed_records(spark, folder, country_of_home_institution=country), cohort)
 
 
 # Quality and directory

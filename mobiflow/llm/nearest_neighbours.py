@@ -38,6 +38,8 @@ SAMPLE_QUERIES = 100
 RECALL = 0.94
 #: Vectors of one bucket handled by one task; larger buckets are dealt over several.
 BLOCK = 20_000
+#: Index rows searched together by one task.
+SHARD_ROWS = 25_000
 
 
 def perturbations(functions: int, probes: int) -> list[list[int]]:
@@ -192,9 +194,8 @@ def _fit_functions(kept: DataFrame, asked: DataFrame, size: int, longest: float,
 
 def _search(kept: DataFrame, asked: DataFrame, hashes: StableHashes, k: int) -> DataFrame:
     """(query_id, vec_id, score) of the best vectors in each query's visited buckets."""
-    spark = kept.sparkSession
-    shared = spark.sparkContext.broadcast(hashes)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = kept.sparkSession.sparkContext.broadcast(hashes)
+    parts = 1 + kept.count() * TABLES // SHARD_ROWS
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

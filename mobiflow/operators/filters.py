@@ -18,7 +18,7 @@ def equals_all(values: dict) -> Column:
     """Conjunction of column equalities; a null never matches."""
     cond = F.lit(True)
     for name, value in values.items():
-        cond = cond & F.coalesce(F.col(name) == F.lit(value), F.lit(False))
+        cond = cond & F.col(name).isNotNull() & (F.col(name) == F.lit(value))
     return cond
 
 

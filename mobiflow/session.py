@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM interprets methods beyond 8,000 bytes for every row; typing all fields at once exceeds that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

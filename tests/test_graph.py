@@ -1,6 +1,7 @@
 """Network jobs against direct computations on small graphs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mobiflow.graph import network
@@ -47,6 +48,20 @@ def test_components(spark):
                    "lonely": "lonely"}
 
 
+def test_components_of_a_long_chain(spark):
+    order = [(i * 37) % 101 for i in range(101)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    nodes = spark.range(102).withColumnRenamed("id", "node")
+    got = dict(map(tuple, network.connected_components(nodes, edges).collect()))
+    assert got == {**{i: 0 for i in range(101)}, 101: 101}
+
+
+def test_rank_without_convergence_is_an_error(spark):
+    nodes, e, _ = _graph(spark, [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("a", "c", 1)], extra_nodes=[])
+    with pytest.raises(RuntimeError, match="after 5 rounds"):
+        network.weighted_rank(nodes, e, max_rounds=5)
+
+
 def test_institution_rank_on_tables(spark, data_root):
     m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001"))
     ranks = network.institution_rank(m)
