@@ -9,13 +9,13 @@ is the number of rows sharing that pair.
 Plan, all distributed:
 
 1. one aggregation collapses the records to distinct (age, home code,
-   host code, pair) combinations with their row counts; both following
-   steps read it, so Spark computes it once and reuses its shuffle;
+   host code, pair) combinations with their row counts; it is written to
+   the checkpoint folder, and both following steps read that table;
 2. pair counts: rows per (home, host) pair, summed from step 1;
    anchor candidates: distinct (age, home text, host text) with the
    smallest pair each;
 3. the prefix match becomes an equi-join: each candidate is expanded into
-   every prefix of its home text (bounded by the code's length) and joined
+   those prefixes of its home text whose lengths the requests use and joined
    on (age, prefix) with the distinct request contents, then filtered on the
    host prefix;
 4. smallest pair per request content, joined to its count, joined back to
@@ -29,19 +29,17 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import code_tail, institution_key
 from mobiflow.plans.reports import HOME, HOST
+from mobiflow.session import checkpoint_root
 
 REQUEST_KEYS = ["home_code", "host_code", "age"]
 
 
-def _prefixes(text: Column) -> Column:
-    """All prefixes of ``text``, the empty one included."""
-    return F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: text.substr(F.lit(1), i))
-
-
 def _answer(requests: DataFrame, candidates: DataFrame, counts: DataFrame) -> DataFrame:
     asks = requests.where(F.col("age").isNotNull()).select(*REQUEST_KEYS).distinct()
-    expanded = candidates.select(
-        F.col("age").alias("_age"), "host_text", "best", F.explode(_prefixes(F.col("home_text"))).alias("_prefix")
+    lengths = asks.select(F.collect_set(F.length("home_code"))).scalar()
+    sized = candidates.withColumn("_lengths", lengths).withColumn("_length", F.explode("_lengths"))
+    expanded = sized.where(F.col("_length") <= F.length("home_text")).select(
+        F.col("age").alias("_age"), "host_text", "best", F.left("home_text", F.col("_length")).alias("_prefix")
     )
     matched = asks.join(
         expanded, (asks["age"] == expanded["_age"]) & (asks["home_code"] == expanded["_prefix"]), "inner"
@@ -56,13 +54,15 @@ def _answer(requests: DataFrame, candidates: DataFrame, counts: DataFrame) -> Da
 
 
 def _combinations(m: DataFrame, home_text: Column, host_text: Column, home: Column, host: Column) -> DataFrame:
-    return m.groupBy(
+    checkpoint_root(m.sparkSession)
+    combinations = m.groupBy(
         "age",
         home_text.alias("home_text"),
         host_text.alias("host_text"),
         home.alias("home"),
         host.alias("host"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+    return combinations.checkpoint()
 
 
 def _from_combinations(combos: DataFrame) -> tuple[DataFrame, DataFrame]:

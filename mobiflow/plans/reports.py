@@ -11,13 +11,13 @@ operations after the first shuffle run on one row per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import code_tail, institution_city, institution_key, language, well_formed_country
 from mobiflow.functions.stay import destination, extended, grant_amount, period, start_date, stay_length
 from mobiflow.operators.aggregates import count_by, mean_of, rate_by, share_by
-from mobiflow.operators.joins import flow_balance, peers_of
+from mobiflow.operators.joins import flow_balance
 from mobiflow.operators.windows import top_per_group
 
 HOME = "country_of_home_institution"
@@ -164,39 +164,38 @@ def type_level_share(m: DataFrame) -> DataFrame:
     return share_by(rows, ["mobility_type", "study_level"])
 
 
+def _companions(m: DataFrame, home: Column, host: Column, anchor: Column, label: str) -> DataFrame:
+    """Rows of the smallest (home, host) pair that holds an anchor, else 0.
+
+    One aggregation gives each pair's rows and whether it holds an anchor.
+    """
+    pairs = m.groupBy(home.alias("home"), host.alias("host")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(anchor).alias("anchored")
+    )
+    smallest = pairs.where("anchored").agg(F.min_by("rows", F.struct("home", "host")).alias("n"))
+    return _label(smallest.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n")), label, "n")
+
+
 def country_companions(m: DataFrame, home: str = "CIUDA-R", host: str = "VASTERA", age: int = 22) -> DataFrame:
     """Rows sharing the home and host countries of a reference student.
 
     Anchors have ``age`` and codes whose text from the 4th character starts
     with ``home`` and ``host``; the smallest country pair among them is used.
-    No anchor gives 0.  Records are first collapsed to distinct (countries,
-    age, codes) combinations with counts; the anchor search and the peer
-    count both read that aggregate, which Spark computes once.
+    No anchor gives 0.
     """
-    combos = m.groupBy(HOME, HOST, "age", "home_institution", "host_institution").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
     anchor = (
         (F.col("age") == age)
         & code_tail("home_institution").startswith(home)
         & code_tail("host_institution").startswith(host)
     )
-    peers = peers_of(combos, anchor, [HOME, HOST])
-    return _label(peers.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n")), "COUNTRY_COMPANIONS", "n")
+    return _companions(m, F.col(HOME), F.col(HOST), anchor, "COUNTRY_COMPANIONS")
 
 
 def university_companions(m: DataFrame, home: str = "CIUDA-R", host: str = "VASTERA", age: int = 22) -> DataFrame:
     """Rows sharing the home and host university keys of a reference student."""
-    combos = m.groupBy(
-        "age",
-        institution_key("home_institution").alias("home_key"),
-        institution_key("host_institution").alias("host_key"),
-    ).agg(F.count(F.lit(1)).alias("rows"))
-    anchor = (F.col("age") == age) & F.col("home_key").startswith(home) & F.col("host_key").startswith(host)
-    peers = peers_of(combos, anchor, ["home_key", "host_key"])
-    return _label(
-        peers.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n")), "UNIVERSITY_COMPANIONS", "n"
-    )
+    home_key, host_key = institution_key("home_institution"), institution_key("host_institution")
+    anchor = (F.col("age") == age) & home_key.startswith(home) & host_key.startswith(host)
+    return _companions(m, home_key, host_key, anchor, "UNIVERSITY_COMPANIONS")
 
 
 # Report name -> (function with default parameters, key columns).

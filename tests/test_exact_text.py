@@ -37,3 +37,9 @@ def test_cohorts_are_filtered_at_the_scan(spark, data_root):
                 jobs.received_by_institution, jobs.filter_cohort):
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "institution,ES)" in plan.split("PushedFilters", 1)[1], job.__name__
+
+
+def test_companion_reports_scan_once(spark, data_root):
+    for job in (jobs.country_companions, jobs.university_companions):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1, job.__name__
