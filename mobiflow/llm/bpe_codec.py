@@ -51,7 +51,13 @@ def _counted(seen: Counter[str]) -> Iterator[pa.RecordBatch]:
 
 
 def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
-    """The units that the merge rules see, after normalisation."""
+    """The units that the merge rules see, after normalisation.
+
+    The tokenizers used here lower-case text and keep runs of letters whole, so
+    a word of ASCII letters is its own unit.
+    """
+    if text.isascii() and text.isalpha():
+        return [text.lower()]
     normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
     return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
@@ -78,6 +84,7 @@ class WordCodec(dict):
     def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon):
         self.tokenizer, self.lexicon = tokenizer, lexicon
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.strings = {number: string for string, number in tokenizer.get_vocab().items()}
 
     def encode(self, word: str) -> list[int]:
         if any(s in word for s in self.special):
@@ -92,7 +99,7 @@ class WordCodec(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         ids = self.encode(word)
-        self[word] = entry = (" ".join(map(str, ids)), len(ids), " ".join(map(self.tokenizer.id_to_token, ids)))
+        self[word] = entry = (" ".join(map(str, ids)), len(ids), " ".join(map(self.strings.__getitem__, ids)))
         return entry
 
     def text(self, text: str | None) -> tuple[str, int, str]:
