@@ -8,13 +8,15 @@ tasks map it into memory; words outside it go through the exact merge rules.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,37 +29,29 @@ from mobiflow.llm.words import slices
 #: Words compiled into the lexicon, most frequent first.
 LEXICON_WORDS = 50_000
 
+#: The lower-case letters and the numbers up to U+017F, as parts of a character class.
+LATIN_LETTERS = "a-zªµºß-öø-ſ"
+LATIN_NUMBERS = "0-9²³¹¼½¾"
+#: Characters beyond U+017F, but for common punctuation and the euro sign, and
+#: the controls that Python alone takes for white space.
+BEYOND_LATIN = "[\x1c-\x1f\u0180-\u200f\u2028-\u202f\u205f-\u20ab\u20ad-\U0010ffff]"
+
 
 def frequent_words(documents: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words between spaces, counted over all whole texts."""
+    """The most frequent runs of letters in lower case, counted over all whole texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
         for batch in slices(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                seen.update((text or "").split(" "))
-            if len(seen) >= REMEMBERED:
-                yield from _counted(seen)
-                seen.clear()
-        yield from _counted(seen)
+            words = pc.split_pattern_regex(pc.utf8_lower(batch.column("text")), r"[^\pL]+")
+            counts = pc.value_counts(pc.list_flatten(words))
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     counts = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
-def _counted(seen: Counter[str]) -> Iterator[pa.RecordBatch]:
-    table = pa.table({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
-    yield from table.to_batches(max_chunksize=50_000)
-
-
 def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
-    """The units that the merge rules see, after normalisation.
-
-    The tokenizers used here lower-case text and keep runs of letters whole, so
-    a word of ASCII letters is its own unit.
-    """
-    if text.isascii() and text.isalpha():
-        return [text.lower()]
+    """The pieces that the merge rules see, after normalisation."""
     normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
     return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
@@ -76,36 +70,50 @@ def ship_lexicon(documents: DataFrame, definition: str, limit: int = LEXICON_WOR
 
 
 class WordCodec(dict):
-    """(ids as text, number of ids, decoded text) of each word between spaces.
+    """(ids as text, decoded text) of each unit that can be encoded alone.
 
-    The tokenizer drops white space before merging, so words are independent.
+    The tokenizer drops white space and merges within its own pieces only.
+    Latin text is cut into those pieces by the tokenizer's pattern.  Words with
+    other characters or special strings are left to the tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon):
         self.tokenizer, self.lexicon = tokenizer, lexicon
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join([*special, BEYOND_LATIN]))
         self.strings = {number: string for string, number in tokenizer.get_vocab().items()}
-
-    def encode(self, word: str) -> list[int]:
-        if any(s in word for s in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids: list[int] = []
-        for piece in pre_tokens(self.tokenizer, word):
-            known = self.lexicon.get(piece)
-            ids += [t.id for t in self.tokenizer.model.tokenize(piece)] if known is None else known
-        return ids
-
-    def __missing__(self, word: str) -> tuple[str, int, str]:
+        pattern = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = re.compile(pattern.replace(r"\p{L}", LATIN_LETTERS).replace(r"\p{N}", LATIN_NUMBERS))
+        #: What the merge rules see of each character that is not white space.
+        self.seen = {k: "".join(pre_tokens(tokenizer, chr(k))) or chr(k) for k in range(0x2060)}
+        self.seen[ord("€")] = "".join(pre_tokens(tokenizer, "€"))
+
+    def merge(self, piece: str) -> list[int]:
+        known = self.lexicon.get(piece)
+        return [t.id for t in self.tokenizer.model.tokenize(piece)] if known is None else known
+
+    def encode(self, unit: str) -> list[int]:
+        if self.special.search(unit):
+            return self.tokenizer.encode(unit, add_special_tokens=False).ids
+        return self.merge(unit if unit.isascii() and unit.isprintable() else unit.translate(self.seen))
+
+    def __missing__(self, unit: str) -> tuple[str, str]:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.encode(word)
-        self[word] = entry = (" ".join(map(str, ids)), len(ids), " ".join(map(self.strings.__getitem__, ids)))
+        ids = self.encode(unit)
+        self[unit] = entry = (" ".join(map(str, ids)), " ".join(map(self.strings.__getitem__, ids)))
         return entry
 
-    def text(self, text: str | None) -> tuple[str, int, str]:
-        """Ids in decimal, their number and the decoded text, joined by single spaces."""
-        ids, counts, decoded = zip(*map(self.__getitem__, (text or "").split(" ")))
-        return " ".join(filter(None, ids)), sum(counts), " ".join(filter(None, decoded))
+    def units(self, text: str) -> list[str]:
+        if not self.special.search(text):
+            return self.pieces.findall(text.lower())
+        words = text.split(" ")
+        return [u for w in words for u in ([w] if self.special.search(w) else self.pieces.findall(w.lower()))]
+
+    def text(self, text: str | None) -> tuple[str, str]:
+        """Ids in decimal and the decoded text, each joined by single spaces."""
+        found = [entry for entry in map(self.__getitem__, self.units(text or "")) if entry[0]]
+        return " ".join([ids for ids, _ in found]), " ".join([decoded for _, decoded in found])
 
 
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
@@ -123,16 +131,16 @@ def codec_digests(documents: DataFrame, definition: str) -> DataFrame:
     return _run(documents, definition, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", _digests)
 
 
-def _ids_and_text(found: list[tuple[str, int, str]]) -> dict[str, pa.Array]:
+def _ids_and_text(found: list[tuple[str, str]]) -> dict[str, pa.Array]:
     ids = pa.array([list(map(int, x[0].split())) for x in found], pa.list_(pa.int32()))
-    return {"ids": ids, "decoded": pa.array([x[2] for x in found], pa.string())}
+    return {"ids": ids, "decoded": pa.array([x[1] for x in found], pa.string())}
 
 
-def _digests(found: list[tuple[str, int, str]]) -> dict[str, pa.Array]:
+def _digests(found: list[tuple[str, str]]) -> dict[str, pa.Array]:
     return {
-        "n_tokens": pa.array([x[1] for x in found], pa.int64()),
+        "n_tokens": pa.array([x[0].count(" ") + 1 if x[0] else 0 for x in found], pa.int64()),
         "ids_sha256": pa.array([hashlib.sha256(x[0].encode()).hexdigest() for x in found]),
-        "decoded_sha256": pa.array([hashlib.sha256(x[2].encode()).hexdigest() for x in found]),
+        "decoded_sha256": pa.array([hashlib.sha256(x[1].encode()).hexdigest() for x in found]),
     }
 
 
