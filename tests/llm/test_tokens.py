@@ -39,6 +39,15 @@ def test_codec_equals_the_library(spark, odd, no_documents, definitions):
     assert bpe_codec.encode_documents(no_documents, definition).count() == 0
 
 
+def test_codec_cuts_every_character_as_the_library_does(definitions):
+    library = token_counts.plain_tokenizer(definitions("word_bpe_49k.json"))
+    codec = bpe_codec.WordCodec(library, Lexicon(compile_lexicon({})))
+    for character in map(chr, range(0x2100)):
+        text = f"a{character}b {character}{character}1{character}'s"
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert codec.text(text) == (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)), repr(text)
+
+
 def test_lexicon_gives_back_its_words():
     draw = random.Random(1)
     words = {"".join(draw.choices("abcé", k=draw.randint(0, 7))): draw.choices(range(9), k=draw.randint(0, 3)) for _ in range(2000)}
