@@ -37,7 +37,7 @@ class ItemAutomaton:
     ``window`` words read, or a whole shorter item.
     """
 
-    def __init__(self, items: list[tuple[str, np.ndarray]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int = WINDOW):
         self.window = window
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in items)]))
         coded = [(name, np.searchsorted(self.vocabulary, words).tolist()) for name, words in items if len(words)]
@@ -47,8 +47,8 @@ class ItemAutomaton:
             last = 0
             for word in words:
                 last = self._extend(last, word)
-        self.windows: dict[int, set[str]] = {}
-        self.whole: dict[int, dict[int, set[str]]] = {}
+        self.windows: dict[int, set[str | None]] = {}
+        self.whole: dict[int, dict[int, set[str | None]]] = {}
         for name, words in coded:
             state = 0
             for word in words:
@@ -99,7 +99,7 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def match(self, words: list[int]) -> tuple[np.ndarray, set[str]]:
+    def match(self, words: list[int]) -> tuple[np.ndarray, set[str | None]]:
         """Which words lie in an occurrence of a window, and the items matched."""
         hit, found = np.zeros(len(words), bool), set()
         state = length = 0
@@ -144,7 +144,7 @@ class ItemAutomaton:
 
 def build_automaton(items: DataFrame, id_column: str = "item_id", window: int = WINDOW) -> ItemAutomaton:
     """Read the test items and compile them; their total size is checked first."""
-    rows = items.select(F.col(id_column).cast("string").alias("id"), "text").where("id is not null and text is not null")
+    rows = items.select(F.col(id_column).cast("string").alias("id"), "text").where("text is not null")
     words = rows.select(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
     if words > MAX_ITEM_WORDS:
         raise ValueError(f"{words} words of test items exceed the {MAX_ITEM_WORDS} that one automaton holds")
@@ -163,7 +163,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z as
     a-z.  An item with fewer words is one window.  Null and empty texts have
-    no words; without items nothing is hit.
+    no words; without items nothing is hit.  An item without an id counts in
+    the words and spans, but has no name to list.
     """
     shared = documents.sparkSession.sparkContext.broadcast(build_automaton(items, window=window))
 
@@ -172,7 +173,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), ALPHANUMERIC)
             hit = np.zeros(len(words.hashes), bool)
-            found: dict[int, set[str]] = {}
+            found: dict[int, set[str | None]] = {}
             for text, first, codes in automaton.candidates(words):
                 inside, names = automaton.match(codes)
                 if names:
@@ -187,7 +188,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(np.diff(words.first)),
                     pa.array(total[words.first[1:]] - total[words.first[:-1]]),
-                    pa.array([sorted(found.get(k, ())) for k in range(n)], pa.list_(pa.string())),
+                    pa.array([sorted(found.get(k, set()) - {None}) for k in range(n)], pa.list_(pa.string())),
                     pa.array(np.diff(words.offsets)),
                     pa.array([spans.get(k, none)[0] for k in range(n)], pa.list_(pa.int64())),
                     pa.array([spans.get(k, none)[1] for k in range(n)], pa.list_(pa.int64())),

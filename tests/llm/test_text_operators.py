@@ -95,6 +95,18 @@ def test_contamination_equals_window_search(spark, odd):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(own), hit.sum(), sorted(names)), text
 
 
+def test_items_without_an_id_are_found(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    own = "kept words before it and many more of them, so that they outnumber the others"
+    tests = spark.createDataFrame([(None, passage), (3, "red green blue")], "item_id long, text string")
+    documents = spark.createDataFrame([(1, f"{own} {passage}"), (2, f"{own} red green blue {passage}")], "doc_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_contamination(documents, tests).collect()}
+    assert (found[1].n_hit, found[1]["items"], len(found[1].span_starts)) == (11, [], 1)
+    assert (found[2].n_hit, found[2]["items"]) == (14, ["3"])
+    cleaned = decontamination.remove_contamination(documents, tests).collect()
+    assert [r.text.strip() for r in cleaned if r.doc_id == 1] == [own]
+
+
 def test_contaminated_spans_are_cut(spark, odd):
     passage = "one two three four five six seven eight nine ten eleven"
     tests = spark.createDataFrame([(1, passage)], "item_id long, text string")
