@@ -18,10 +18,12 @@ from mobiflow.llm import (
     language_id,
     lm_scoring,
     nearest_neighbours,
+    packing,
     secret_scan,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from mobiflow.sources.tables import read_table
 
@@ -85,3 +87,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_neighbours.nearest_report(read_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences without padding."""
+    definition = tokenizer_definition("word_bpe_49k.json", tokenizers)
+    return packing.packing_report(read_table(spark, folder, "documents"), definition)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the components of largest variance, scaled to unit variance."""
+    return whitening.whitening_report(read_table(spark, folder, "embeddings"))
