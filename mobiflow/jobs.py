@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobiflow.operators.filters import filter_equals
 from mobiflow.plans import breakdowns, companions, ingest, quality, records, reports
+from mobiflow.session import checkpoint_root
+from mobiflow.sinks import runs
+from mobiflow.sinks.records import export_lines, write_records
+from mobiflow.sinks.reports import report_files as write_all_reports
 from mobiflow.sources import tables
 
 
@@ -285,33 +289,44 @@ def column_quality_profile(spark, folder):
 # Writers
 
 
-def _run_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """A new run folder under ``out_dir`` (default: the checkpoint folder)."""
-    from mobiflow.session import checkpoint_root
-    from mobiflow.sinks.reports import new_run_folder
-
-    return new_run_folder(out_dir or f"{checkpoint_root(spark).rstrip('/')}/{name}")
+def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The output path of a job; by default below the checkpoint folder."""
+    return out_dir or f"{checkpoint_root(spark).rstrip('/')}/{name}"
 
 
 def export_records(spark, folder, out_dir: str | None = None):
-    """Write the typed records as ';' files with a header line (in a new run
-    folder under ``out_dir``) and return the exported lines."""
-    from mobiflow.sinks.records import export_lines, write_records
-
+    """Write the typed records as ';' files with a header line, replacing the
+    earlier output of ``out_dir``, and return the exported lines."""
     m = typed_records(spark, folder)
-    write_records(m, _run_folder(spark, out_dir, "export-records"))
+    run = runs.new_run_folder(_output(spark, out_dir, "export-records"))
+    write_records(m, run)
+    runs.publish(spark, run)
     return export_lines(m)
 
 
 def report_files(spark, folder, out_dir: str | None = None):
     """Type the records once, compute all standard reports, write one
     tab-separated folder per report and return (report, row_no, line)."""
-    from mobiflow.sinks.reports import report_files as write_all
+    typed = ingest.type_records(tables.exchange_records(spark, folder))
+    return _typed_reports(spark, typed, _output(spark, out_dir, "report-files"))
+
+
+def reports_from_files(spark: SparkSession, paths: list[str] | str, out_dir: str):
+    """The standard reports over ';' text files, whose fields may be quoted.
+
+    Works like ``report_files``: each run replaces what readers of ``out_dir``
+    get.  Refused lines are set aside with their reason.
+    """
+    lines = ingest.scan_lines(tables.delivery_lines(spark, paths), quotes=True)
+    return _typed_reports(spark, ingest.type_lines(lines), out_dir)
+
 
-    run = _run_folder(spark, out_dir, "report-files")
-    table = f"{run}/exchange_table"
-    ingest.write_exchange_table(tables.exchange_records(spark, folder), table)
-    return write_all(spark, ingest.read_exchange_table(spark, table), f"{run}/output")
+def _typed_reports(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFrame:
+    """Write the typed table, refused rows apart, then the reports over it."""
+    table = runs.new_run_folder(f"{out_dir.rstrip('/')}/exchange_table")
+    ingest.write_typed(typed, table)
+    runs.publish(spark, table)
+    return write_all_reports(spark, ingest.read_exchange_table(spark, table), out_dir)
 
 
 # Approximate aggregates

@@ -152,22 +152,52 @@ def record_rejects(raw: DataFrame) -> DataFrame:
     return refused_rows(type_records(raw)).select(*REJECT_COLUMNS)
 
 
-def scan_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+def _quoted_fields(line: Column, sep: str) -> Column:
+    """The line's fields, of which some may stand in double quotes.
+
+    A quoted field ends with a quote before ``sep`` or the line's end and holds
+    other quotes doubled.  In all other fields a quote is plain text.
+    """
+    # After a separator put in front, every field starts with one.
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    found = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}(?:{quoted}(?={sep}|\\z)|[^{sep}]*+)"), 0)
+
+    def text(field: Column) -> Column:
+        inner = F.regexp_replace(F.substring(field, 3, 1 << 30), r'"\z', "")
+        return F.when(field.rlike(f"^{sep}{quoted}\\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
+            F.substring(field, 2, 1 << 30)
+        )
+
+    return F.transform(found, text)
+
+
+def scan_lines(lines: DataFrame, sep: str = ";", quotes: bool = False) -> DataFrame:
     """Split legacy lines into the 17 raw text fields.
 
     One trailing carriage return is dropped (``raw_line``).  Empty lines and
     lines starting with the header name HOMEINSTITUTION are skipped.  Trailing
-    separators are removed and the rest split on ``sep`` with no quoting;
-    ``n_fields`` is the number of pieces, the first 17 fill the fields and the
-    others are ignored.  A line of only separators has one empty field.
+    separators are removed and the rest split on ``sep``; ``n_fields`` is the
+    number of pieces, the first 17 fill the fields and the others are ignored.
+    A line of only separators has one empty field.
+
+    With ``quotes``, fields may stand in double quotes.  Everything then goes by
+    the fields' text without the quotes, so quoting a field changes nothing.
     """
     quoted = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
     line = F.col("line")
     raw_line = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-    kept = lines.withColumn("raw_line", raw_line).where(
-        (F.col("raw_line") != "") & ~F.col("raw_line").startswith(HEADER_NAMES[0])
-    )
     pieces = F.split(F.regexp_replace(F.col("raw_line"), f"(?:{quoted})+\\z", ""), quoted, -1)
+    kept = lines.withColumn("raw_line", raw_line)
+    if quotes:
+        # Only lines that hold a quote take the slower way.
+        fields = F.when(F.col("raw_line").contains('"'), _quoted_fields(F.col("raw_line"), quoted))
+        kept = kept.withColumn("_fields", fields)
+        last = F.array_max(F.transform("_fields", lambda x, i: F.when(x != "", i + 1).otherwise(1)))
+        pieces = F.when(F.col("_fields").isNotNull(), F.slice("_fields", 1, last)).otherwise(pieces)
+        first, alone = F.get("_fields", F.lit(0)), F.size("_fields") == 1
+        skipped = first.startswith(HEADER_NAMES[0]) | (alone & (first == ""))
+        kept = kept.where(F.col("_fields").isNull() | ~skipped)
+    kept = kept.where((F.col("raw_line") != "") & ~F.col("raw_line").startswith(HEADER_NAMES[0]))
     return kept.withColumn("_pieces", pieces).select(
         *PROVENANCE,
         "raw_line",
@@ -184,9 +214,9 @@ def type_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
+def ingest_lines(lines: DataFrame, quotes: bool = False) -> DataFrame:
     """Accepted legacy lines as the typed exchange table."""
-    return accepted_rows(type_lines(scan_lines(lines))).select(*EXCHANGE_COLUMNS)
+    return accepted_rows(type_lines(scan_lines(lines, quotes=quotes))).select(*EXCHANGE_COLUMNS)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
@@ -204,13 +234,18 @@ def ingest_all(records: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def write_exchange_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Type split records and write accepted and refused rows in one pass.
+    """Type split records and write accepted and refused rows in one pass."""
+    write_typed(type_records(raw), path, mode)
+
+
+def write_typed(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write accepted and refused rows of a typed table in one pass.
 
     The output is one parquet table partitioned by ``status`` ('accepted' or
     'rejected'), so the raw input is scanned once; ``read_exchange_table``
     and ``read_rejects`` prune to their partition.
     """
-    typed = type_records(raw).drop("_task").withColumn(
+    typed = typed.drop("_task").withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
     # A local sort by home country inside each task (no shuffle) gives the

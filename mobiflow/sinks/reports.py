@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobiflow.operators.ordering import number_rows
 from mobiflow.plans.reports import STANDARD_REPORTS
-from mobiflow.session import checkpoint_root
+from mobiflow.sinks.runs import current_run, new_run_folder, publish
 from mobiflow.sinks.text import value_text
 
 
@@ -25,23 +24,23 @@ def report_rows(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
 def report_lines(m: DataFrame, reports: dict | None = None) -> DataFrame:
     """All reports as (report, row_no, line), rows numbered in key order.
 
-    Text keys order by code point ('' before '???' before letters).  The
-    numbering window is partitioned by report, and every report holds one
-    row per key value, so no task sees more than one report's rows.
+    Text keys order by code point ('' before '???' before letters).  A report
+    with many rows is sorted and numbered by many tasks.
     """
     reports = STANDARD_REPORTS if reports is None else reports
     parts = [report_rows(name, fn(m), keys) for name, (fn, keys) in reports.items()]
-    rows = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy("report").orderBy("sort_key", "line")
-    return rows.select("report", F.row_number().over(w).cast("int").alias("row_no"), "line")
+    rows = number_rows(reduce(DataFrame.unionByName, parts), ["report"], ["sort_key", "line"])
+    return rows.select("report", F.col("row_no").cast("int").alias("row_no"), "line")
 
 
 def write_report_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one headerless folder per report (``<path>/report=<name>``),
-    lines in row order; Spark's committer writes ``_SUCCESS`` once every
-    report has been written, and a failing report fails the whole job."""
+    """Write one headerless folder per report (``<path>/report=<name>``).
+
+    A long report has several part files, whose names are in row order.
+    Spark's committer writes ``_SUCCESS`` once every report has been written,
+    and a failing report fails the whole job."""
     (
-        lines.repartition("report")
+        lines.repartitionByRange("report", "row_no")
         .sortWithinPartitions("report", "row_no")
         .select("report", "line")
         .write.mode(mode)
@@ -66,25 +65,23 @@ def write_report(
     ordered.write.mode(mode).text(path)
 
 
-def new_run_folder(base: str) -> str:
-    """A new folder under ``base`` for one run, named by UTC time so that the
-    newest run sorts last.  Earlier runs are never touched: the newest run
-    replaces them as the current output."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def report_files(spark: SparkSession, m: DataFrame, out_dir: str | None = None) -> DataFrame:
+def report_files(spark: SparkSession, m: DataFrame, out_dir: str) -> DataFrame:
     """Compute every standard report with default parameters and write them.
 
-    Each run writes into a new run folder under ``out_dir`` (by default the
-    session's checkpoint folder): the numbered lines as a parquet table
-    ``lines`` (one job computing all reports), then one text folder per
-    report under ``reports``.  Returns the lines table read back.
+    A new run below ``out_dir`` gets the numbered lines as the parquet table
+    ``lines`` (one job computing all reports) and one text folder per report
+    under ``reports``.  Only then does it replace the run before: readers of
+    ``out_dir`` (``read_reports``, ``runs.current_run``) see whole runs.
+    Returns the lines read back.
     """
-    run = new_run_folder(out_dir or f"{checkpoint_root(spark).rstrip('/')}/report-files")
-    lines_path = f"{run}/lines"
-    report_lines(m).write.parquet(lines_path)
-    written = spark.read.parquet(lines_path)
+    run = new_run_folder(out_dir)
+    report_lines(m).write.parquet(f"{run}/lines")
+    written = spark.read.parquet(f"{run}/lines")
     write_report_lines(written, f"{run}/reports")
+    publish(spark, run)
     return written
+
+
+def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(report, row_no, line) of the newest complete run below ``out_dir``."""
+    return spark.read.parquet(f"{current_run(spark, out_dir)}/lines")

@@ -5,6 +5,7 @@ from mobiflow.sources.tables import (
     delivery_lines,
     exchange_lines,
     exchange_records,
+    exported_records,
     read_table,
     table_path,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "delivery_lines",
     "exchange_lines",
     "exchange_records",
+    "exported_records",
     "read_table",
     "table_path",
 ]

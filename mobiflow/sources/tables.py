@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from mobiflow.schema import RAW_LINE_SCHEMA, RAW_RECORD_SCHEMA
+from mobiflow.schema import FIELDS, RAW_LINE_SCHEMA, RAW_RECORD_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,7 +42,7 @@ def delivery_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     know line numbers, so ``line_no`` is null.  The result has the shape of
     the legacy line table and goes through the same scan and ingest.
     """
-    df = spark.read.text(paths)
+    df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(None).cast("bigint").alias("line_no"),
@@ -50,13 +51,31 @@ def delivery_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def scan_delimited(spark: SparkSession, paths: list[str] | str, sep: str = ";") -> DataFrame:
+def scan_delimited(spark: SparkSession, paths: list[str] | str, sep: str = ";", quotes: bool = True) -> DataFrame:
     """Read delimited delivery files into the 17 raw text fields by position.
 
     Lines are split by ``scan_lines``: empty fields stay '', missing trailing
-    fields are null, header lines and blank lines are skipped.  No quoting is
-    understood (the deliveries use none).
+    fields are null, header lines and blank lines are skipped.  Fields may stand
+    in double quotes but end on their line (see ``exported_records``).
     """
     from mobiflow.plans.ingest import scan_lines
 
-    return scan_lines(delivery_lines(spark, paths), sep)
+    return scan_lines(delivery_lines(spark, paths), sep, quotes)
+
+
+def exported_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Read files written by ``sinks.records.write_records`` as split records.
+
+    Quoted fields may hold line breaks there.  Such a file cannot be cut at any
+    line break, so each is read by one task; the writer makes many files.
+    """
+    fields = StructType([StructField(name, StringType()) for name in FIELDS])
+    options = {"sep": ";", "quote": '"', "escape": '"', "lineSep": "\n", "multiLine": True, "header": True, "enforceSchema": True}
+    df = spark.read.schema(fields).options(**options).csv(paths)
+    return df.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        # The reader takes an empty field for null; an exported record has all its fields.
+        *[F.coalesce(name, F.lit("")).alias(name) for name in FIELDS],
+    )

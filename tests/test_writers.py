@@ -1,13 +1,20 @@
 """Record export round trip and report folders."""
 
 import os
+import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mobiflow.plans import ingest
-from mobiflow.schema import DECIMAL_FIELDS, FIELDS
+from mobiflow import jobs
+from mobiflow.operators.ordering import number_rows
+from mobiflow.plans import ingest, reports
+from mobiflow.plans.reports import STANDARD_REPORTS
+from mobiflow.schema import DECIMAL_FIELDS, FIELDS, RAW_LINE_SCHEMA
 from mobiflow.sinks import records as record_sink
 from mobiflow.sinks import reports as report_sink
+from mobiflow.sinks import runs
 from mobiflow.sources import tables
 
 
@@ -15,8 +22,8 @@ def test_export_reads_back(spark, data_root, scratch):
     m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/odd"))
     out = f"{scratch}/export"
     record_sink.write_records(m, out)
-    back = ingest.ingest_lines(tables.delivery_lines(spark, out))
-    assert ingest.line_rejects(tables.delivery_lines(spark, out)).count() == 0
+    assert ingest.record_rejects(tables.exported_records(spark, out)).count() == 0
+    back = ingest.ingest_records(tables.exported_records(spark, out))
     expected = m.select(
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in DECIMAL_FIELDS else F.col(c) for c in FIELDS]
     )
@@ -40,9 +47,9 @@ def test_report_files(spark, data_root, scratch):
     lines = report_sink.report_files(spark, m, f"{scratch}/reports")
     names = {r.report for r in lines.select("report").distinct().collect()}
     assert len(names) == 21
-    (run,) = os.listdir(f"{scratch}/reports")
-    assert os.path.exists(f"{scratch}/reports/{run}/reports/_SUCCESS")
-    folder = f"{scratch}/reports/{run}/reports/report=sent_by_country"
+    run = runs.current_run(spark, f"{scratch}/reports")
+    assert os.path.exists(f"{run}/reports/_SUCCESS")
+    folder = f"{run}/reports/report=sent_by_country"
     text = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
     first = text.splitlines()
     assert all("\t" in line for line in first)
@@ -52,12 +59,95 @@ def test_report_files(spark, data_root, scratch):
     assert [r.line for r in numbered] == first
 
 
-def test_report_files_keep_earlier_runs(spark, data_root, scratch):
+def test_a_run_replaces_the_output_when_complete(spark, data_root, scratch, monkeypatch):
     m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001"))
-    report_sink.report_files(spark, m.limit(10), f"{scratch}/out")
-    report_sink.report_files(spark, m, f"{scratch}/out")
-    runs = sorted(os.listdir(f"{scratch}/out"))
-    assert len(runs) == 2
+    out = f"{scratch}/out"
+    with pytest.raises(FileNotFoundError):
+        runs.current_run(spark, out)
+    report_sink.report_files(spark, m.limit(10), out)
+    first = report_sink.read_reports(spark, out).collect()
+    monkeypatch.setitem(STANDARD_REPORTS, "failing", (lambda m: m.select(F.raise_error("broken").alias("key")), ["key"]))
+    with pytest.raises(Exception, match="broken"):
+        report_sink.report_files(spark, m, out)
+    assert sorted(report_sink.read_reports(spark, out).collect()) == sorted(first)
+    monkeypatch.delitem(STANDARD_REPORTS, "failing")
+    report_sink.report_files(spark, m, out)
+    second = {(r.report, r.row_no): r.line for r in report_sink.read_reports(spark, out).collect()}
+    assert second != {(r.report, r.row_no): r.line for r in first}
+    assert second["average_age", 1] == f"AGE\t{reports.average_age(m).first()['mean']}"
+
+
+def test_row_numbers_equal_a_plain_sort(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice("aaaaab"), draw.choice(["", "x", "é", f"{i:04}"]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "report string, key string, i int").repartition(7)
+    found = number_rows(df, ["report"], ["key", "i"]).collect()
+    assert len(found) == 3000
+    for report in "ab":
+        want = sorted((r for r in rows if r[0] == report), key=lambda r: (r[1].encode(), r[2]))
+        assert [tuple(r)[:3] for r in sorted((r for r in found if r.report == report), key=lambda r: r.row_no)] == want
+        assert {r.row_no for r in found if r.report == report} == set(range(1, len(want) + 1))
+
+
+def test_any_text_survives_an_export(spark, data_root, scratch):
+    draw = random.Random(5)
+    m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001")).limit(300)
+    pool = [*'ab ;";\n\r\t,\\#\'', '""', ';"', '";', "\r\n"]
+    texts = spark.createDataFrame([(i, "".join(draw.choices(pool, k=draw.randint(0, 8)))) for i in range(300)], "i long, t string")
+    numbered = m.withColumn("i", F.row_number().over(Window.orderBy("source_file", "line_no")) - 1).join(texts, "i")
+    odd = numbered.withColumns({"language_taught": F.col("t"), "home_institution": F.reverse("t")}).select(*m.columns).cache()
+    record_sink.write_records(odd, f"{scratch}/export")
+    back = ingest.ingest_records(tables.exported_records(spark, f"{scratch}/export"))
+    for c in DECIMAL_FIELDS:
+        odd = odd.withColumn(c, F.coalesce(c, F.lit(0.0)))
+    assert sorted(map(repr, back.select(*FIELDS).collect())) == sorted(map(repr, odd.select(*FIELDS).collect()))
+    # The lines split back into the same fields, too.
+    lines = record_sink.export_lines(odd).withColumn("received_at", F.current_timestamp())
+    ahead = lines.where(~F.col("line").startswith(";") & ~F.col("line").endswith("\r"))
+    again = ingest.ingest_lines(ahead, quotes=True).select("source_file", "line_no", "home_institution", "language_taught")
+    wanted = odd.join(ahead.select("source_file", "line_no").distinct(), ["source_file", "line_no"], "left_semi")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, wanted.select(*again.columns).collect()))
+
+
+def _quoted(draw, line):
+    """The line with some of its fields in double quotes."""
+    end = "\r" if line.endswith("\r") else ""
+    fields = line.removesuffix("\r").split(";")
+    return ";".join('"' + f.replace('"', '""') + '"' if draw.random() < 0.4 else f for f in fields) + end
+
+
+def test_reports_from_files_ignore_quoting_and_file_limits(spark, data_root, scratch):
+    draw = random.Random(7)
+    held = tables.exchange_lines(spark, f"{data_root}/sf0.001").orderBy("source_file", "line_no").collect()
+    lines = [r.line for r in held]
+    os.makedirs(f"{scratch}/plain")
+    os.makedirs(f"{scratch}/quoted")
+    with open(f"{scratch}/plain/all.csv", "w", newline="") as out:
+        out.write("".join(f"{x}\n" for x in lines))
+    for k in range(3):
+        with open(f"{scratch}/quoted/{k}.csv", "w", newline="") as out:
+            out.write("".join(f"{_quoted(draw, x)}\n" for x in lines[k::3]))
+    plain = jobs.reports_from_files(spark, f"{scratch}/plain", f"{scratch}/out").collect()
+    quoted = jobs.reports_from_files(spark, [f"{scratch}/quoted/{k}.csv" for k in range(3)], f"{scratch}/out").collect()
+    direct = report_sink.report_lines(ingest.ingest_lines(tables.exchange_lines(spark, f"{data_root}/sf0.001"))).collect()
+    assert sorted(plain) == sorted(quoted) == sorted(direct) and len(plain) > 100
+    refused = ingest.read_rejects(spark, runs.current_run(spark, f"{scratch}/out/exchange_table"))
+    assert refused.count() == ingest.line_rejects(tables.exchange_lines(spark, f"{data_root}/sf0.001")).count()
+
+
+def test_quotes_that_do_not_enclose_a_field_are_text(spark):
+    # Made-up lines; the field texts are those before the header names run out.
+    lines = ['"a;b";c;d;e;f;g;h', 'a"b;"c"d;"e;f;g;h;"i', '"";"";""', '""', '"HOMEINSTITUTION";x', '"x""";"""";b;"";"";"";"g";"";""', '"a";b\r']
+    rows = [("f", i, None, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
+    found = {r.line_no: [r[k] for k in FIELDS[: r.n_fields]] for r in ingest.scan_lines(df, quotes=True).collect()}
+    assert found == {
+        0: ["a;b", "c", "d", "e", "f", "g", "h"],
+        1: ['a"b', '"c"d', '"e', "f", "g", "h", '"i'],
+        2: [""],
+        5: ['x"', '"', "b", "", "", "", "g"],
+        6: ["a", "b"],
+    }
 
 
 def test_scan_delimited_files(spark, scratch):
@@ -80,8 +170,6 @@ def test_scan_delimited_files(spark, scratch):
 
 def test_write_single_report_file(spark, data_root, scratch):
     m = ingest.ingest_records(tables.exchange_records(spark, f"{data_root}/sf0.001"))
-    from mobiflow.plans import reports
-
     report_sink.write_report(reports.sent_by_country(m), f"{scratch}/one", ["country"], single_file=True)
     parts = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
     assert len(parts) == 1
