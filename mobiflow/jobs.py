@@ -10,10 +10,13 @@ same deliveries, write the typed table once with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobiflow.operators.filters import filter_equals
-from mobiflow.plans import breakdowns, companions, ingest, quality, records, reports
+from mobiflow.plans import breakdowns, companions, consolidation, ingest, planning, quality, records, reports
 from mobiflow.session import checkpoint_root
 from mobiflow.sinks import runs
 from mobiflow.sinks.records import export_lines, write_records
@@ -329,6 +332,51 @@ def _typed_reports(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataF
     return write_all_reports(spark, ingest.read_exchange_table(spark, table), out_dir)
 
 
+# Repeated deliveries counted once
+
+
+def _everything(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed rows of both deliveries, written once, since several steps read them."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/typed-{uuid.uuid4().hex}"
+    ingest_all_sources(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def consolidated_exchanges(spark, folder, out_dir: str | None = None):
+    """Write the exchange table in which repeated deliveries count once, replacing the one before."""
+    rows = consolidation.consolidate(_everything(spark, folder))
+    return runs.replace_table(rows, _output(spark, out_dir, "consolidated-exchanges"))
+
+
+def report_changes(spark, folder):
+    rows = _everything(spark, folder)
+    return consolidation.report_changes(rows, runs.replace_table(consolidation.consolidate(rows), _output(spark, None, "report-changes")))
+
+
+def completed_countries(spark, folder, out_dir: str | None = None):
+    """Write the consolidated table with missing country codes filled in, replacing the one before."""
+    rows = consolidated_exchanges(spark, folder)
+    return runs.replace_table(consolidation.complete_countries(rows), _output(spark, out_dir, "completed-countries"))
+
+
+def partnership_periods(spark, folder):
+    return planning.partnership_periods(consolidation.consolidate(_everything(spark, folder)))
+
+
+def open_data_table(spark, folder, k: int = 5, out_dir: str | None = None):
+    """Write the open-data table, replacing the one before, unless a line covers fewer than ``k`` students."""
+    lines = planning.open_data_table(consolidation.consolidate(_everything(spark, folder)), k)
+    return runs.replace_table(lines, _output(spark, out_dir, "open-data"), F.col("students") >= k)
+
+
+def peak_students_present(spark, folder):
+    return planning.peak_students_present(typed_records(spark, folder))
+
+
+def unusual_grants(spark, folder):
+    return planning.unusual_grants(typed_records(spark, folder))
+
+
 # Approximate aggregates
 
 

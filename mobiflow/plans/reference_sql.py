@@ -19,6 +19,8 @@ HERE = Path(__file__).parent
 RAW_STATEMENTS = {"typed_records", "scan_exchange_lines", "late_deliveries", "column_quality_profile"}
 # Statements that also read ``scanned`` (split legacy lines) and ``typed_lines``.
 LINE_STATEMENTS = {"ingest_exchange_lines", "ingest_line_rejects", "ingest_all_sources"}
+# Statements that also read ``consolidated`` (repeated deliveries counted once).
+CONSOLIDATED_STATEMENTS = {"consolidated_exchanges", "completed_countries", "open_data_table", "partnership_periods"}
 
 
 def _read(name: str) -> str:
@@ -27,7 +29,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in {"stay_views"})
+    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in {"stay_views", "consolidated_rows"})
 
 
 def reference_sql(name: str) -> str:
@@ -40,9 +42,11 @@ def reference_sql(name: str) -> str:
         "typed AS (SELECT * EXCLUDE (n_fields, reason, raw_home_country) FROM typed_all WHERE reason IS NULL),\n"
         + _read("stay_views")
     )
-    if name in LINE_STATEMENTS:
+    if name in LINE_STATEMENTS | CONSOLIDATED_STATEMENTS:
         typed_lines = _read("typed_records").replace("FROM exchange_records", "FROM scanned")
         views += ",\nscanned AS (" + _read("scan_exchange_lines") + "),\ntyped_lines AS (" + typed_lines + ")"
+    if name in CONSOLIDATED_STATEMENTS:
+        views += ",\neverything AS (" + _read("ingest_all_sources") + "),\nconsolidated AS (" + _read("consolidated_rows") + ")"
     if body.upper().startswith("WITH RECURSIVE"):
         return "WITH RECURSIVE " + views[len("WITH ") :] + ",\n" + body[len("WITH RECURSIVE") :].lstrip()
     if body[:4].upper() == "WITH":
