@@ -49,7 +49,7 @@ def integer_bad(c) -> Column:
 
 
 def _decimal_text(c) -> Column:
-    return F.translate(text_value(c), ",", ".")
+    return F.translate(_col(c), ",", ".")
 
 
 def decimal_value(c) -> Column:
@@ -101,7 +101,8 @@ def date_value(c) -> Column:
     10: yyyy-MM-dd.  20: dd-MMM-yyyy HH.mm.ss, any-case English month, time
     dropped.  Any other length, or an invalid date, is null.
     """
-    raw = text_value(c)
+    # Each use of the text adds to the generated method, so a missing field stays null here.
+    raw = _col(c)
     n = F.length(raw)
     return (
         F.when((n == 7) & ~raw.endswith("0000"), _month_year(raw))
@@ -130,7 +131,7 @@ def code_value(c, domain: list[str] | None = None) -> Column:
     name = c if isinstance(c, str) else None
     if domain is None:
         domain = CODE_DOMAINS[name]
-    first = F.substring(text_value(c), 1, 1)
+    first = F.substring(_col(c), 1, 1)
     return F.when(first.isin(*domain), first)
 
 
@@ -143,5 +144,5 @@ def present_count(cols: list[str]) -> Column:
     """Number of non-null fields among ``cols``."""
     total = F.lit(0)
     for c in cols:
-        total = total + F.when(F.col(c).isNotNull(), 1).otherwise(0)
-    return total.cast("int")
+        total = total + F.col(c).isNotNull().cast("int")
+    return total

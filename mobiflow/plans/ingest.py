@@ -77,7 +77,7 @@ def number_bad() -> Column:
     """
     bad = F.lit(False)
     for c in INTEGER_FIELDS + DECIMAL_FIELDS:
-        bad = bad | ((F.coalesce(F.col(_raw(c)), F.lit("")) != "") & F.col(c).isNull())
+        bad = bad | ((F.col(_raw(c)) != "") & F.col(c).isNull())
     return bad
 
 
@@ -86,7 +86,7 @@ def dates_bad() -> Column:
     whose typed value is null."""
     bad = F.lit(False)
     for c in DATE_FIELDS:
-        raw = F.coalesce(F.col(_raw(c)), F.lit(""))
+        raw = F.col(_raw(c))
         n = F.length(raw)
         checked = ((n == 7) & ~raw.endswith("0000")) | (n == 20)
         bad = bad | (checked & F.col(c).isNull())
@@ -102,6 +102,16 @@ def reject_reason(width_ok: Column) -> Column:
     )
 
 
+def _in_small_methods(c: Column) -> Column:
+    """The same value, taken through a higher-order function.
+
+    Spark makes no whole-stage code for a projection that has such a function,
+    but a method for each part of it.  All typing expressions in one method
+    exceed 8,000 bytes, and the JVM interprets such a method for every row.
+    """
+    return F.get(F.transform(F.array(c), lambda x: x), F.lit(0))
+
+
 def _typed(df: DataFrame, n_fields: Column, width_ok, keep: list[str]) -> DataFrame:
     """Two projections: typed values (each parsed once), then the reason
     from typed values and raw text.  The optimizer keeps them apart because
@@ -117,7 +127,7 @@ def _typed(df: DataFrame, n_fields: Column, width_ok, keep: list[str]) -> DataFr
         *keep,
         *[F.col(c).alias(_raw(c)) for c in checked],
         *[typed_field(c) for c in FIELDS],
-        n_fields.alias("n_fields"),
+        _in_small_methods(n_fields).alias("n_fields"),
         F.spark_partition_id().alias("_task"),
     )
     return values.select(

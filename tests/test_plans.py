@@ -26,3 +26,14 @@ def test_building_a_report_runs_no_job(spark, data_root):
     jobs.sent_received_ratio(spark, f"{data_root}/sf0.001")
     jobs.preferred_destination(spark, f"{data_root}/sf0.001")
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_typing_stays_in_methods_the_jvm_compiles(spark, data_root):
+    """Methods beyond 8,000 bytes are interpreted for every row."""
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    for name in ("ingest_exchange_records", "ingest_record_rejects", "ingest_exchange_lines", "ingest_line_rejects",
+                 "stay_classification", "filter_cohort", "resolve_stay", "record_labels"):
+        plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan()
+        stages = debug.codegenStringSeq(plan).iterator()
+        while stages.hasNext():
+            assert stages.next()._3().maxMethodCodeSize() < 8000, name
