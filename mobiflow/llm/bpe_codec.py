@@ -28,6 +28,8 @@ from mobiflow.llm.words import slices
 
 #: Words compiled into the lexicon, most frequent first.
 LEXICON_WORDS = 50_000
+#: Only words that occur more than once in so many bytes are considered; there are fewer than that.
+FREQUENT = 1_000_000
 
 #: The lower-case letters and the numbers up to U+017F, as parts of a character class.
 LATIN_LETTERS = "a-zªµºß-öø-ſ"
@@ -47,6 +49,9 @@ def frequent_words(documents: DataFrame, limit: int = LEXICON_WORDS) -> list[str
             yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     counts = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # Else each task would send its own most frequent words to the driver.
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = counts.where(F.col("n") * FREQUENT > size)
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 

@@ -40,6 +40,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Text compared within a task before its shingles are sent out.
 SLICE_BYTES = 4 << 20
+#: Shingles matched together by one task, 16 bytes each, before those repeated in a slice are taken out.
+SHARD_SHINGLES = 1_000_000
 #: Members of a later group that are compared with each other without a pivot.
 FEW = 100
 #: Orders besides the first: each sorts shingles by a hash with its own seed.
@@ -66,19 +68,22 @@ def shingle_sets(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles, the text of each, and every text's set fingerprint."""
-    found, texts = shingles(split_words(column, NOT_SPACE), size)
+    parts, before = [], 0
+    for part in slices([pa.record_batch([column], ["text"])], "text"):
+        found, texts = shingles(split_words(part.column("text"), NOT_SPACE), size)
+        parts.append((found, texts + before))
+        before += part.num_rows
+    found, texts = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found + np.uint64(1)))])
     edges = np.searchsorted(texts, np.arange(len(column) + 1))
     return found, texts, mix(total[edges[1:]] - total[edges[:-1]]).view(np.int64)
 
 
-def repeated_shingles(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+def repeated_shingles(documents: DataFrame, shards: int, size: int = SHINGLE_WORDS) -> DataFrame:
     """(set_id, shingle) for each shingle that at least two different sets hold.
 
-    The number of shards follows ``spark.sql.shuffle.partitions``, which is to
-    be sized with the input.
+    Each of the ``shards`` is matched in memory, so their number is to follow the input.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
@@ -276,7 +281,9 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     sets = every.where("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n"), F.min("doc_id").alias("least")
     )
-    candidates = candidate_sets(repeated_shingles(documents, size), sets.select("set_id", "n"), percent).checkpoint()
+    total = every.agg(F.sum("n_shingles")).first()[0] or 0
+    repeated = repeated_shingles(documents, total // SHARD_SHINGLES + 1, size)
+    candidates = candidate_sets(repeated, sets.select("set_id", "n"), percent).checkpoint()
     grouped = link_sets(candidates, percent)
     linked = sets.join(grouped, "set_id", "left").select(
         "set_id", "least", F.coalesce("component", "set_id").alias("component")

@@ -8,6 +8,7 @@ bytes gives the same words as splitting characters.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a single longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _ALL = np.arange(256)
 _UPPER = (_ALL >= 0x41) & (_ALL <= 0x5A)
@@ -30,6 +31,18 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
+@lru_cache(maxsize=1)
+def _remembered_powers() -> tuple[np.ndarray, np.ndarray]:
+    return np.cumprod(np.full(SLICE_BYTES, _BASE)), np.cumprod(np.full(SLICE_BYTES, _INVERSE))
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base and of its inverse, the same for every slice."""
+    if count <= SLICE_BYTES:
+        return tuple(powers[:count] for powers in _remembered_powers())
+    return np.cumprod(np.full(count, _BASE)), np.cumprod(np.full(count, _INVERSE))
+
+
 class Words(NamedTuple):
     """Words of a column slice: ``hashes[i]`` spans bytes ``starts[i]:ends[i]``
     of ``data``; text k holds words ``first[k]:first[k + 1]`` and bytes
@@ -102,10 +115,11 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     at = offsets[1:][full] - 1
     closes[at] = inside[at]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    powers = np.cumprod(np.full(len(data), _BASE))
+    powers, inverse = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * powers, out=total[1:])
-    inverse = np.cumprod(np.full(len(data), _INVERSE))
+    np.take(_VALUE, data, out=total[1:])
+    total[1:] *= powers
+    np.cumsum(total[1:], out=total[1:])
     words = Words(total, starts, ends, np.searchsorted(starts, offsets), data, offsets, total, inverse)
     return words._replace(hashes=words.hash_spans(starts, ends))
 
