@@ -11,6 +11,7 @@ from mobiflow.operators.ordering import number_rows
 from mobiflow.plans.breakdowns import academic_year
 from mobiflow.plans.consolidation import NO_INSTITUTION
 from mobiflow.plans.reports import HOME
+from mobiflow.session import checkpoint_root
 
 # Later than any month in which a stay can start (dates end in the year 9999).
 LAST_MONTH = 12 * 10_000
@@ -69,7 +70,9 @@ def unusual_grants(m: DataFrame, factor: float = 2) -> DataFrame:
         stay_length().alias("months"),
         grant_amount().alias("amount"),
     ).where("destination is not null and months > 0 and amount > 0")
-    stays = stays.withColumn("monthly_grant", F.col("amount") / F.col("months")).drop("months", "amount")
+    checkpoint_root(m.sparkSession)
+    # Three steps read these few columns; the records are typed once.
+    stays = stays.withColumn("monthly_grant", F.col("amount") / F.col("months")).drop("months", "amount").checkpoint()
     group = ["destination", "mobility_type"]
     # Equal grants are spread over tasks by a hash of the row.
     grants = stays.select(*group, "monthly_grant", F.xxhash64("source_file", "line_no").alias("spread"))
