@@ -435,9 +435,9 @@ def full_year_classifier(spark, folder):
 
 
 def destination_recommender(spark, folder):
-    from mobiflow.ml import models
+    from mobiflow.ml import recommender
 
-    return models.destination_recommender(typed_records(spark, folder))
+    return recommender.destination_recommender(typed_records(spark, folder))
 
 
 def institution_clusters(spark, folder):

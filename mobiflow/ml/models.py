@@ -12,15 +12,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Interaction, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import language
 from mobiflow.functions.stay import destination, grant_amount, stay_length
-from mobiflow.operators.ids import dense_ids
-from mobiflow.session import checkpoint_root
 
 
 def _encoders(cols: list[str]) -> list:
@@ -113,53 +110,6 @@ def full_year_classifier(m: DataFrame) -> DataFrame:
     )
 
 
-def destination_recommender(m: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 7) -> DataFrame:
-    """Top ``k`` host institutions per sending institution.
-
-    Implicit-feedback matrix factorisation (ALS) over the exchange counts
-    between sender and host institutions.  Output: institution,
-    host_institution, score, rank (1 = best) and already_sent (whether the
-    sender has sent students there before).
-    """
-    spark = m.sparkSession
-    checkpoint_root(spark)
-    rows = m.where((F.col("home_institution") != "") & (F.col("host_institution") != ""))
-    flows = rows.groupBy(F.col("home_institution").alias("sender"), F.col("host_institution").alias("host")).agg(
-        F.count(F.lit(1)).cast("float").alias("n")
-    )
-    senders = dense_ids(flows, "sender", "sender_id")
-    hosts = dense_ids(flows, "host", "host_id")
-    ratings = flows.join(senders, "sender").join(hosts, "host")
-    als = ALS(
-        userCol="sender_id",
-        itemCol="host_id",
-        ratingCol="n",
-        implicitPrefs=True,
-        rank=rank,
-        maxIter=max_iter,
-        regParam=0.05,
-        alpha=1.0,
-        seed=seed,
-        checkpointInterval=5,
-        coldStartStrategy="drop",
-    )
-    model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("sender_id", F.posexplode("recommendations").alias("pos", "rec"))
-    return (
-        recs.select("sender_id", (F.col("pos") + 1).alias("rank"), F.col("rec.host_id").alias("host_id"), F.col("rec.rating").alias("score"))
-        .join(senders, "sender_id")
-        .join(hosts, "host_id")
-        .join(flows.select("sender", "host", F.lit(True).alias("already_sent")), ["sender", "host"], "left")
-        .select(
-            F.col("sender").alias("institution"),
-            F.col("host").alias("host_institution"),
-            F.col("score").cast("double").alias("score"),
-            F.col("rank").cast("int").alias("rank"),
-            F.coalesce("already_sent", F.lit(False)).alias("already_sent"),
-        )
-    )
-
-
 # Destination codes are spread over this many profile slots by hash.
 DESTINATION_SLOTS = 32
 
