@@ -6,23 +6,30 @@ automaton knows the longest run of words ending there that occurs in some
 item.  Where that run reaches the window length, the window's words are
 contaminated.
 
-Test items are written by people and stay small; ``MAX_ITEM_WORDS`` bounds
-the automaton, and a larger set raises an error instead of being cut.
+One automaton holds at most about ``BLOCK_WORDS`` words of items, so that every
+worker can keep one in memory.  A larger test set becomes several automata; the
+texts stream through each of them, and what they find is joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mobiflow.llm.words import ALPHANUMERIC, Words, slices, split_words
 
 WINDOW = 10
-MAX_ITEM_WORDS = 5_000_000
+#: Words of test items in one automaton, which then takes up to 135 MB.
+BLOCK_WORDS = 200_000
 
 MATCHES = (
     "doc_id long, n_words long, n_hit long, items array<string>, n_bytes long, "
@@ -142,18 +149,95 @@ class ItemAutomaton:
                 yield int(owners[a]), int(a), codes[a:b].tolist()
 
 
-def build_automaton(items: DataFrame, id_column: str = "item_id", window: int = WINDOW) -> ItemAutomaton:
-    """Read the test items and compile them; their total size is checked first."""
+def item_automata(items: DataFrame, id_column: str = "item_id", window: int = WINDOW) -> Iterator[ItemAutomaton]:
+    """Compile the test items, block by block; without items there is one empty automaton.
+
+    An item longer than a block goes into several, in pieces that overlap so
+    far that each window lies in one of them.
+    """
     rows = items.select(F.col(id_column).cast("string").alias("id"), "text").where("text is not null")
     words = rows.select(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
-    if words > MAX_ITEM_WORDS:
-        raise ValueError(f"{words} words of test items exceed the {MAX_ITEM_WORDS} that one automaton holds")
-    held = rows.toArrow()
-    found = split_words(held.column("text").combine_chunks(), ALPHANUMERIC) if held.num_rows else None
-    return ItemAutomaton(
-        [(name, found.hashes[found.first[k] : found.first[k + 1]]) for k, name in enumerate(held["id"].to_pylist())],
-        window,
-    )
+    held: list[tuple[str | None, np.ndarray]] = []
+    size = 0
+    # The driver reads one partition at a time, of about a block.
+    for row in rows.coalesce(words // BLOCK_WORDS + 1).toLocalIterator():
+        item = split_words(pa.array([row.text]), ALPHANUMERIC).hashes
+        for start in range(0, max(1, len(item) - window + 1), BLOCK_WORDS):
+            piece = item[start : start + BLOCK_WORDS + window - 1]
+            if held and size + len(piece) > BLOCK_WORDS:
+                yield ItemAutomaton(held, window)
+                held, size = [], 0
+            held.append((row.id, piece))
+            size += len(piece)
+    yield ItemAutomaton(held, window)
+
+
+class Found(NamedTuple):
+    """Words of a column slice, which of them lie in test passages, and the items by text."""
+
+    words: Words
+    hit: np.ndarray
+    items: dict[int, set[str | None]]
+
+
+def search(texts: pa.Array, automaton: ItemAutomaton) -> Found:
+    words = split_words(texts, ALPHANUMERIC)
+    hit = np.zeros(len(words.hashes), bool)
+    items: dict[int, set[str | None]] = {}
+    for text, first, codes in automaton.candidates(words):
+        inside, names = automaton.match(codes)
+        if names:
+            hit[first : first + len(codes)] |= inside
+            items.setdefault(text, set()).update(names)
+    return Found(words, hit, items)
+
+
+def _search_all(
+    documents: DataFrame,
+    items: DataFrame,
+    window: int,
+    finish: Callable[[pa.RecordBatch, Found], pa.RecordBatch],
+    schema: str | StructType,
+) -> DataFrame:
+    """Apply ``finish`` to slices of the documents and all that the automata find in them."""
+    context = documents.sparkSession.sparkContext
+    *others, last = [context.broadcast(automaton) for automaton in item_automata(items, window=window)]
+    columns, several = documents.columns, bool(others)
+    key, size, spans, names = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "size", "spans", "names"))
+
+    def passages(shared: Broadcast) -> Callable:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                found = search(batch.column("text"), shared.value)
+                at = sorted(found.items)
+                runs = [_runs(found.hit[found.words.first[k] : found.words.first[k + 1]]) for k in at]
+                known = [pa.array(runs, pa.list_(pa.int64())), pa.array([list(found.items[k]) for k in at], pa.list_(pa.string()))]
+                own = [batch.column(c).take(pa.array(at, pa.int64())) for c in (key, size)]
+                yield pa.RecordBatch.from_arrays(own + known, [key, size, spans, names])
+
+        return scan
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = search(batch.column("text"), last.value)
+            if several:
+                for k, runs in enumerate(batch.column(spans).to_pylist()):
+                    for a, b in zip((runs or [])[::2], (runs or [])[1::2]):
+                        found.hit[found.words.first[k] + a : found.words.first[k] + b] = True
+                    if runs:
+                        found.items.setdefault(k, set()).update(batch.column(names)[k].as_py())
+                batch = batch.select(columns)
+            yield finish(batch, found)
+
+    if several:
+        # What is found depends on the text alone, so copies share it.
+        keyed = documents.withColumns({key: F.xxhash64("text"), size: F.coalesce(F.length("text"), F.lit(0))})
+        texts = keyed.select("text", key, size)
+        parts = [texts.mapInArrow(passages(x), f"{key} long, {size} int, {spans} array<long>, {names} array<string>") for x in others]
+        known = reduce(DataFrame.unionByName, parts).distinct().groupBy(key, size)
+        documents = keyed.join(known.agg(*(F.flatten(F.collect_list(c)).alias(c) for c in (spans, names))), [key, size], "left")
+        documents = documents.select(*columns, spans, names)
+    return documents.mapInArrow(scan, schema)
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -166,43 +250,37 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = WIN
     no words; without items nothing is hit.  An item without an id counts in
     the words and spans, but has no name to list.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(build_automaton(items, window=window))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
-        for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"), ALPHANUMERIC)
-            hit = np.zeros(len(words.hashes), bool)
-            found: dict[int, set[str | None]] = {}
-            for text, first, codes in automaton.candidates(words):
-                inside, names = automaton.match(codes)
-                if names:
-                    hit[first : first + len(codes)] |= inside
-                    found.setdefault(text, set()).update(names)
-            spans = {k: _spans(words, hit, k) for k in found}
-            none: tuple[list, list] = ([], [])
-            n = batch.num_rows
-            total = np.concatenate([[0], np.cumsum(hit)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").cast(pa.int64()),
-                    pa.array(np.diff(words.first)),
-                    pa.array(total[words.first[1:]] - total[words.first[:-1]]),
-                    pa.array([sorted(found.get(k, set()) - {None}) for k in range(n)], pa.list_(pa.string())),
-                    pa.array(np.diff(words.offsets)),
-                    pa.array([spans.get(k, none)[0] for k in range(n)], pa.list_(pa.int64())),
-                    pa.array([spans.get(k, none)[1] for k in range(n)], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n_words", "n_hit", "items", "n_bytes", "span_starts", "span_ends"],
-            )
-
-    return documents.select("doc_id", "text").mapInArrow(scan, MATCHES)
+    def report(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
+        words, n = found.words, batch.num_rows
+        spans = {k: _spans(words, found.hit, k) for k in found.items}
+        none: tuple[list, list] = ([], [])
+        total = np.concatenate([[0], np.cumsum(found.hit)])
+        return pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").cast(pa.int64()),
+                pa.array(np.diff(words.first)),
+                pa.array(total[words.first[1:]] - total[words.first[:-1]]),
+                pa.array([sorted(found.items.get(k, set()) - {None}) for k in range(n)], pa.list_(pa.string())),
+                pa.array(np.diff(words.offsets)),
+                pa.array([spans.get(k, none)[0] for k in range(n)], pa.list_(pa.int64())),
+                pa.array([spans.get(k, none)[1] for k in range(n)], pa.list_(pa.int64())),
+            ],
+            ["doc_id", "n_words", "n_hit", "items", "n_bytes", "span_starts", "span_ends"],
+        )
+
+    return _search_all(documents.select("doc_id", "text"), items, window, report, MATCHES)
+
+
+def _runs(hit: np.ndarray) -> list[int]:
+    """Where each run of hit words starts and ends, in turn."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
 
 
 def _spans(words: Words, hit: np.ndarray, text: int) -> tuple[list[int], list[int]]:
     """Byte ranges, within the text, from the first to the last word of each hit run."""
     a, b = words.first[text], words.first[text + 1]
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[a:b], [False]]).astype(np.int8)))
+    edges = np.array(_runs(hit[a:b]), np.int64)
     base = words.offsets[text]
     return (words.starts[a + edges[::2]] - base).tolist(), (words.ends[a + edges[1::2] - 1] - base).tolist()
 
@@ -229,31 +307,19 @@ def remove_contamination(
     contaminated by more than ``max_coverage`` is dropped whole.  Documents
     without a match keep their text byte for byte, nulls included.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(build_automaton(items, window=window))
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
-        for batch in slices(batches, "text"):
-            texts = batch.column("text")
-            words = split_words(texts, ALPHANUMERIC)
-            hit = np.zeros(len(words.hashes), bool)
-            touched = set()
-            for text, first, codes in automaton.candidates(words):
-                inside, _ = automaton.match(codes)
-                if inside.any():
-                    hit[first : first + len(codes)] |= inside
-                    touched.add(text)
-            if touched:
-                kept, values = np.ones(batch.num_rows, bool), texts.to_pylist()
-                for k in touched:
-                    a, b = words.first[k], words.first[k + 1]
-                    kept[k] = hit[a:b].mean() <= max_coverage
-                    raw = words.data[words.offsets[k] : words.offsets[k + 1]].tobytes()
-                    starts, ends = _spans(words, hit, k)
-                    values[k] = b"".join(raw[x:y] for x, y in zip([0, *ends], [*starts, len(raw)])).decode()
-                at = batch.schema.get_field_index("text")
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(values, texts.type))
-                batch = batch.filter(pa.array(kept))
-            yield batch
-
-    return documents.mapInArrow(clean, documents.schema)
+    def clean(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
+        if not found.items:
+            return batch
+        texts, words, hit = batch.column("text"), found.words, found.hit
+        kept, values = np.ones(batch.num_rows, bool), texts.to_pylist()
+        for k in found.items:
+            a, b = words.first[k], words.first[k + 1]
+            kept[k] = hit[a:b].mean() <= max_coverage
+            raw = words.data[words.offsets[k] : words.offsets[k + 1]].tobytes()
+            starts, ends = _spans(words, hit, k)
+            values[k] = b"".join(raw[x:y] for x, y in zip([0, *ends], [*starts, len(raw)])).decode()
+        at = batch.schema.get_field_index("text")
+        return batch.set_column(at, batch.schema.field(at), pa.array(values, texts.type)).filter(pa.array(kept))
+
+    return _search_all(documents, items, window, clean, documents.schema)

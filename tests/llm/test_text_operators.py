@@ -1,10 +1,12 @@
 """Word hashing, near duplicates and decontamination against brute force."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from mobiflow.llm import decontamination, jaccard_join
 from mobiflow.llm.words import ALPHANUMERIC, NOT_SPACE, split_words
@@ -66,7 +68,9 @@ def test_near_duplicates_of_nothing(no_documents):
     assert jaccard_join.near_duplicates(no_documents).count() == 0
 
 
-def test_contamination_equals_window_search(spark, odd):
+@pytest.mark.parametrize("block", [16, 60, decontamination.BLOCK_WORDS])
+def test_contamination_equals_window_search(spark, odd, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
     draw = random.Random(5)
     words = ["a", "b", "c", "d", "e"]
     items = {i: " ".join(draw.choices(words, k=draw.choice([3, 9, 10, 14, 30]))) for i in range(12)} | {90: None, 91: "-"}
@@ -77,6 +81,7 @@ def test_contamination_equals_window_search(spark, odd):
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     tests = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_contamination(documents, tests).collect()}
+    reported = {r.doc_id: r for r in decontamination.contamination_report(documents, tests).collect()}
 
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
@@ -93,6 +98,8 @@ def test_contamination_equals_window_search(spark, odd):
                         hit[k : k + size] = True
                         names.add(str(name))
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(own), hit.sum(), sorted(names)), text
+        ids = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
+        assert (reported[i].n_items, reported[i].items_sha256, reported[i].contaminated) == (len(names), ids, hit.any())
 
 
 def test_items_without_an_id_are_found(spark):
@@ -107,7 +114,9 @@ def test_items_without_an_id_are_found(spark):
     assert [r.text.strip() for r in cleaned if r.doc_id == 1] == [own]
 
 
-def test_contaminated_spans_are_cut(spark, odd):
+@pytest.mark.parametrize("block", [5, decontamination.BLOCK_WORDS])
+def test_contaminated_spans_are_cut(spark, odd, no_documents, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
     passage = "one two three four five six seven eight nine ten eleven"
     tests = spark.createDataFrame([(1, passage)], "item_id long, text string")
     own = "kept words before it, more of them and even more than those which follow "
@@ -116,3 +125,5 @@ def test_contaminated_spans_are_cut(spark, odd):
     cleaned = {r.doc_id: r.text for r in decontamination.remove_contamination(documents, tests).collect()}
     assert cleaned == {r.doc_id: r.text for r in odd.collect()} | {50: f"{own}<> après"}
     assert decontamination.remove_contamination(odd, tests.where("false")).count() == odd.count()
+    assert decontamination.remove_contamination(no_documents, tests).count() == 0
+    assert decontamination.contamination_report(no_documents, tests).count() == 0
