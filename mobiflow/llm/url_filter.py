@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,6 +28,8 @@ RULES = (
 #: Labelled URLs of each verdict used for training, on average.
 SAMPLE_PER_VERDICT = 20_000
 TREES, DEPTH = 10, 4
+#: Parts of the pages; a page's suffix statistics come from the other parts.
+PARTS = 5
 
 FEATURES = (
     "url_length", "host_length", "depth", "labels", "digit_ratio", "entropy",
@@ -79,6 +81,22 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     return urls.withColumns({k: v.cast("double") for k, v in columns.items()} | {"suffix": F.substring_index(host, ".", -1)})
 
 
+def suffix_statistics(urls: DataFrame) -> DataFrame:
+    """(suffix, part, suffix_block_rate, suffix_pages) over all pages of the other parts.
+
+    A page's own label thus never tells its rate.  One pseudo-page of each
+    kind steadies rare suffixes.
+    """
+    counts = urls.groupBy("suffix", "part").agg(
+        F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked"), F.count("label").alias("labelled"), F.count("*").alias("pages")
+    )
+    every = Window.partitionBy("suffix")
+    blocked, labelled, pages = (F.sum(c).over(every) - F.col(c) for c in ("blocked", "labelled", "pages"))
+    return counts.select(
+        "suffix", "part", ((blocked + 1) / (labelled + 2)).alias("suffix_block_rate"), F.log1p(pages).alias("suffix_pages")
+    )
+
+
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, block_chance) for every page.
 
@@ -90,12 +108,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     urls = lexical_features(split.withColumn("decided", rule_for(F.col("host"), F.col("path"), rules)))
     blocked = (F.col("decided.verdict") == BLOCK).cast("double")
-    # Suffix statistics over all pages; one pseudo-page of each kind steadies rare suffixes.
-    suffixes = urls.groupBy("suffix").agg(
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)).alias("suffix_block_rate"),
-        F.log1p(F.count("*")).alias("suffix_pages"),
-    )
-    rows = urls.join(suffixes, "suffix").withColumn("label", blocked)
+    urls = urls.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
+    rows = urls.join(suffix_statistics(urls.withColumn("label", blocked)), ["suffix", "part"]).withColumn("label", blocked)
     counts = {r["label"]: r["count"] for r in rows.where("label is not null").groupBy("label").count().collect()}
     if len(counts) == 2:
         wanted = [F.when(F.col("label") == k, F.lit(min(1.0, SAMPLE_PER_VERDICT / n))) for k, n in counts.items()]
