@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from mobiflow.llm import decontamination, jaccard_join
+from mobiflow.llm.membership import BITS, key_bitmap, may_hold
 from mobiflow.llm.words import ALPHANUMERIC, NOT_SPACE, split_words
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -64,6 +65,25 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert kept == {i for i, (_, component) in found.items() if i == component}
 
 
+def test_only_texts_with_many_repeated_shingles_are_matched_in_full(spark):
+    """Texts that share one passage drop out early, those near the threshold stay."""
+    passage = [f"common{i}" for i in range(12)]
+    texts = [passage + [f"own{k}-{i}" for i in range(200)] for k in range(30)]
+    # 150 of the 194 shingles are common to both, 77 %.
+    texts += [[f"near{i}" for i in range(154)] + [f"end{k}-{i}" for i in range(22)] for k in range(2)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = jaccard_join.shingle_sets(rows).selectExpr("doc_id", "set_id", "n_shingles n", "1 copies")
+    assert {r.doc_id for r in jaccard_join.sets_to_match(rows, sets).collect()} == {30, 31}
+    assert {r.component_id for r in jaccard_join.near_duplicates(rows).where("doc_id >= 30").collect()} == {30}
+
+
+def test_bitmap_passes_every_key_it_holds(spark):
+    keys = [0, 1, -1, 32_767, 32_768, BITS - 1, 2**63 - 1, -(2**63)]
+    bitmap = key_bitmap(spark.createDataFrame([(k,) for k in [*keys, None]], "key long"), "key")
+    assert may_hold(bitmap, np.array(keys)).all()
+    assert not may_hold(bitmap, np.array([2, 32_766, 32_769, BITS - 2])).any()
+
+
 def test_near_duplicates_of_nothing(no_documents):
     assert jaccard_join.near_duplicates(no_documents).count() == 0
 
