@@ -10,14 +10,12 @@ same deliveries, write the typed table once with
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.operators.filters import filter_equals
 from mobiflow.plans import breakdowns, companions, consolidation, ingest, planning, quality, records, reports
-from mobiflow.session import checkpoint_root
+from mobiflow.session import checkpoint_root, written_once
 from mobiflow.sinks import runs
 from mobiflow.sinks.records import export_lines, write_records
 from mobiflow.sinks.reports import report_files as write_all_reports
@@ -337,9 +335,7 @@ def _typed_reports(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataF
 
 def _everything(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of both deliveries, written once, since several steps read them."""
-    path = f"{checkpoint_root(spark).rstrip('/')}/typed-{uuid.uuid4().hex}"
-    ingest_all_sources(spark, folder).write.parquet(path)
-    return spark.read.parquet(path)
+    return written_once(ingest_all_sources(spark, folder))
 
 
 def consolidated_exchanges(spark, folder, out_dir: str | None = None):

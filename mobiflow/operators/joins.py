@@ -49,3 +49,30 @@ def attach_total(df: DataFrame, col: str | None = None, name: str = "total") ->
     """
     expr = F.count(F.lit(1)) if col is None else F.sum(col)
     return df.withColumn(name, df.select(expr).scalar())
+
+
+# 64 bits each; the whole bitmap takes some 25 MB however many keys there are.
+BITMAP_WORDS = 1 << 20
+
+
+def mark_possible_matches(df: DataFrame, keys: DataFrame, columns: list[str], name: str = "may_match") -> DataFrame:
+    """Add whether a row's ``columns`` may equal those of a row of ``keys``, nulls equal to nulls.
+
+    False is certain.  A few other rows pass too, more of them the more keys
+    there are, so an exact step has to follow; it then moves few rows.
+    """
+    hashed = F.xxhash64(*columns)
+    bit = F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+    word = F.pmod(hashed, F.lit(BITMAP_WORDS)).alias("_word")
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))
+    marks = keys.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or(one).alias("_bits"))
+    held = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return df.select("*", word).join(F.broadcast(marks), "_word", "left").withColumn(name, held).drop("_word", "_bits")
+
+
+def mark_possible_repeats(df: DataFrame, columns: list[str], name: str = "may_repeat") -> DataFrame:
+    """Add whether other rows may have the same ``columns``; false is certain."""
+    # Rows are counted by a hash, so only that is shuffled.
+    counts = df.groupBy(F.xxhash64(*columns).alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    marked = mark_possible_matches(df.withColumn("_hash", F.xxhash64(*columns)), counts, ["_hash"], name)
+    return marked.drop("_hash")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import well_formed_country
 from mobiflow.operators.aggregates import count_by
+from mobiflow.operators.joins import mark_possible_matches, mark_possible_repeats
 from mobiflow.operators.windows import top_per_group
 from mobiflow.plans.reports import HOME, HOST, STANDARD_REPORTS
 from mobiflow.schema import FIELDS
@@ -26,11 +27,17 @@ def consolidate(rows: DataFrame) -> DataFrame:
     A line that was loaded again counts once.  A row of a correction file goes
     if any original file, of either origin, has a row with the same 17 fields;
     equal rows within the originals are different students and stay.
+
+    Only rows that may have been loaded again, corrections and the originals
+    that may equal one are shuffled.  ``rows`` is read several times.
     """
-    once = rows.dropDuplicates(PLACE)
+    marked = mark_possible_repeats(rows, PLACE)
+    again = marked.where("may_repeat").dropDuplicates(PLACE)
+    once = marked.where("not may_repeat").unionByName(again).drop("may_repeat")
     resent = F.col("source_file").endswith(CORRECTION_SUFFIX)
     originals, corrections = once.where(~resent), once.where(resent).alias("c")
-    known = originals.select(*FIELDS).distinct().alias("o")
+    similar = mark_possible_matches(rows.where(~resent).select(*FIELDS), rows.where(resent), FIELDS)
+    known = similar.where("may_match").select(*FIELDS).distinct().alias("o")
     equal = reduce(lambda a, b: a & b, (F.col(f"c.{c}").eqNullSafe(F.col(f"o.{c}")) for c in FIELDS))
     return originals.unionByName(corrections.join(known, equal, "left_anti"))
 

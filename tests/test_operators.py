@@ -23,6 +23,7 @@ from mobiflow.operators import (
     top_per_group,
     union_inputs,
 )
+from mobiflow.operators.joins import mark_possible_repeats
 
 
 def test_filters(spark):
@@ -92,3 +93,14 @@ def test_cleaning(spark):
     assert (b.institution, b.code_key, b.language) == ("VIGO", "E  VIGO", None)
     r = cleaning.round_half_down(spark.createDataFrame([(0.0625,)], "x double"), ["x"]).first()
     assert r.x == 0.062
+
+
+def test_every_repeat_is_marked_and_few_other_rows(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) a", "if(id < 1000, null, 'x') b")
+    again = spark.createDataFrame([(10, None), (2000, "x")], "a long, b string")
+    marked = mark_possible_repeats(rows.unionByName(again), ["a", "b"])
+    counts = {(r.a, r.b): (r.n, r.marks) for r in marked.groupBy("a", "b").agg(
+        F.count("*").alias("n"), F.count_if("may_repeat").alias("marks")).collect()}
+    assert all(marks == n for n, marks in counts.values() if n > 1)
+    assert sum(marks for n, marks in counts.values() if n == 1) < 20
+    assert marked.count() == 3002
