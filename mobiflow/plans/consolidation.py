@@ -83,9 +83,13 @@ def complete_countries(m: DataFrame) -> DataFrame:
     Without a usual country a code stays as it is.
     """
     usual, columns = usual_countries(m), m.columns
+    # Rows whose codes are both well-formed need no institution looked up.
+    complete = F.coalesce(well_formed_country(HOME) & well_formed_country(HOST), F.lit(False))
+    whole = m.where(complete).withColumns({"home_filled": F.lit(False), "host_filled": F.lit(False)})
+    m = m.where(~complete)
     for side, code, country in (("home", "home_institution", HOME), ("host", "host_institution", HOST)):
         own = usual.select(F.col("institution").alias(code), F.col("usual").alias("_usual"))
         filled = ~well_formed_country(country) & F.col("_usual").isNotNull()
         m = m.join(own, code, "left").withColumn(f"{side}_filled", filled)
         m = m.withColumn(country, F.when(F.col(f"{side}_filled"), F.col("_usual")).otherwise(F.col(country))).drop("_usual")
-    return m.select(*columns, "home_filled", "host_filled")
+    return whole.unionByName(m.select(*columns, "home_filled", "host_filled"))
