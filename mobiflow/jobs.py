@@ -268,7 +268,7 @@ def delivery_file_summary(spark, folder):
 
 
 def duplicate_records(spark, folder):
-    return quality.duplicate_records(typed_records(spark, folder))
+    return quality.duplicate_records(written_once(typed_records(spark, folder)))
 
 
 def institution_directory(spark, folder):

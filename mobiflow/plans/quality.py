@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import institution_city, institution_key, well_formed_country
 from mobiflow.functions.typing import date_bad, date_value, decimal_bad, integer_bad
-from mobiflow.operators.joins import flow_balance
+from mobiflow.operators.joins import flow_balance, mark_possible_repeats
 from mobiflow.plans.ingest import type_records
 from mobiflow.plans.reports import HOME, HOST
 from mobiflow.schema import (
@@ -50,12 +50,16 @@ def delivery_file_summary(raw: DataFrame) -> DataFrame:
 def duplicate_records(m: DataFrame) -> DataFrame:
     """Records delivered more than once, compared on the 17 typed fields.
 
-    One exact aggregation over the fields (nulls group together).  Each task
+    One exact aggregation over the fields (nulls group together) of those
+    records that may be repeated; the others are not shuffled.  Each task
     first collapses repeated (record, file) pairs, so even a record copied
     into a third of all rows reaches the shuffle once per task and file.
+    ``m`` is read twice.
     """
     return (
-        m.groupBy(*FIELDS)
+        mark_possible_repeats(m, FIELDS)
+        .where("may_repeat")
+        .groupBy(*FIELDS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
         .where(F.col("copies") > 1)
     )
