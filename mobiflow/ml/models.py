@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import language
 from mobiflow.functions.stay import destination, grant_amount, stay_length
+from mobiflow.session import written_once
 
 
 def _encoders(cols: list[str]) -> list:
@@ -68,7 +69,7 @@ def fit_grant_model(rows: DataFrame):
 def grant_regression(m: DataFrame) -> DataFrame:
     """(source_file, line_no, predicted_grant) for every study or placement
     stay with a destination and positive length; trained on positive grants."""
-    rows = grant_rows(m)
+    rows = written_once(grant_rows(m))
     model = fit_grant_model(rows)
     return model.transform(rows).select(
         "source_file", "line_no", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_grant")
