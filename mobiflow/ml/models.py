@@ -93,18 +93,21 @@ def full_year_rows(m: DataFrame) -> DataFrame:
 
 
 def fit_full_year_model(rows: DataFrame):
+    """Logistic model of the label.  Students alike in all facts and the label
+    are one weighted row, so each iteration costs as much as there are kinds."""
     cats = ["gender_code", "level", "home", "destination", "language"]
     stages = _encoders(cats) + [
         Interaction(inputCols=["level_vec", "home_vec"], outputCol="level_x_home"),
         VectorAssembler(inputCols=["age_value", "age_missing", "level_x_home"] + [f"{c}_vec" for c in cats], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="students", regParam=0.001, maxIter=100),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    kinds = rows.groupBy("age_value", "age_missing", *cats, "label").agg(F.count(F.lit(1)).cast("double").alias("students"))
+    return Pipeline(stages=stages).fit(kinds)
 
 
 def full_year_classifier(m: DataFrame) -> DataFrame:
     """(source_file, line_no, p_full): chance that a study stay lasts the full year."""
-    rows = full_year_rows(m)
+    rows = written_once(full_year_rows(m))
     model = fit_full_year_model(rows)
     return model.transform(rows).select(
         "source_file", "line_no", vector_to_array("probability")[1].alias("p_full")

@@ -1,6 +1,9 @@
 """Plan shape: native expressions only, pushdown and pruning at the scan."""
 
+import pytest
+
 from mobiflow import jobs
+from tests.fixtures import GOLDEN_LINES, records_df
 
 
 def _plan(df):
@@ -37,3 +40,10 @@ def test_typing_stays_in_methods_the_jvm_compiles(spark, data_root):
         stages = debug.codegenStringSeq(plan).iterator()
         while stages.hasNext():
             assert stages.next()._3().maxMethodCodeSize() < 8000, name
+
+
+@pytest.mark.parametrize("job", [jobs.export_records, jobs.duplicate_records, jobs.grant_regression, jobs.full_year_classifier])
+def test_jobs_of_several_steps_type_the_records_once(spark, tmp_path, job):
+    records_df(spark, GOLDEN_LINES).write.parquet(f"{tmp_path}/exchange_records.parquet")
+    files = job(spark, str(tmp_path)).inputFiles()
+    assert files and not any("exchange_records.parquet" in file for file in files)
