@@ -129,6 +129,7 @@ def institution_profiles(m: DataFrame) -> DataFrame:
         stay_length().alias("stay_length"),
         grant_amount().alias("grant_amount"),
     )
+    rows = written_once(rows)
     n = F.count(F.lit(1))
     base = rows.groupBy("institution").agg(
         n.alias("n_exchanges"),
@@ -165,7 +166,8 @@ def institution_clusters(m: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     Output: institution, cluster, n_exchanges, share_study, mean_length,
     mean_grant.
     """
-    profiles = institution_profiles(m).withColumn("log_volume", F.log1p("n_exchanges")).withColumn(
+    # Scaling, clustering and the result each read the profiles.
+    profiles = written_once(institution_profiles(m)).withColumn("log_volume", F.log1p("n_exchanges")).withColumn(
         "mix_vec", array_to_vector("destination_mix")
     )
     stages = [
