@@ -40,6 +40,10 @@ from mobiflow.schema import EXCHANGE_COLUMNS, RAW_LINE_SCHEMA, RAW_RECORD_SCHEMA
 
 LINE_REJECT_COLUMNS = ["source_file", "line_no", "raw_line", "n_fields", "reason"]
 
+#: Parts of a running count's state.  Every micro-batch reads and writes files for each
+#: of them, and the state holds only one row per group.
+STATE_PARTITIONS = 8
+
 
 def record_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Split delivery records arriving as parquet files in ``landing``."""
@@ -141,11 +145,22 @@ def _update_writer(out: str):
 def start_running_counts(
     counts: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain a streaming aggregation: each micro-batch appends the groups it changed."""
+    """Maintain a streaming aggregation: each micro-batch appends the groups it changed.
+
+    The state is kept in at most ``STATE_PARTITIONS`` parts.  A query that goes on
+    from a checkpoint keeps the number it began with.
+    """
     writer = counts.writeStream.outputMode("update").foreachBatch(_update_writer(out)).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, available_now).start()
+    # A query takes the session's settings as they are when it starts.
+    conf, name = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, min(int(before), STATE_PARTITIONS))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        conf.set(name, before)
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:

@@ -80,3 +80,20 @@ def test_line_ingest(spark, data_root, scratch):
         stream.read_appended(spark, f"{scratch}/quarantine", stream.LINE_REJECT_COLUMNS), ingest.line_rejects(lines)
     )
     assert os.path.isdir(f"{scratch}/ckpt/accepted/offsets") and os.path.isdir(f"{scratch}/table/_spark_metadata")
+
+
+def test_running_counts_keep_their_state_in_few_parts(spark, scratch):
+    rows = spark.createDataFrame([("a",), ("b",), ("a",)], "name string")
+    rows.write.parquet(f"{scratch}/landing")
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        counts = spark.readStream.schema(rows.schema).parquet(f"{scratch}/landing").groupBy("name").agg(F.count("*").alias("n"))
+        stream.start_running_counts(counts, f"{scratch}/result", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    parts = [p for p in os.listdir(f"{scratch}/ckpt/state/0") if p.isdigit()]
+    assert len(parts) == stream.STATE_PARTITIONS
+    _same(stream.read_latest(spark, f"{scratch}/result", ["name"], ["n"]), spark.createDataFrame([("a", 2), ("b", 1)], "name string, n long"))
