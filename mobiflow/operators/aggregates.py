@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from mobiflow.functions.rounding import round_half_down
 
 
+# In a table that holds equal rows once, this column says how many each stands for.
+EQUAL_ROWS = "equal_rows"
+
+
 def count_by(df: DataFrame, *keys, name: str = "n") -> DataFrame:
-    """Rows per key combination."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    """Rows per key combination; each counts ``equal_rows`` times if ``df`` has that column."""
+    rows = F.sum(EQUAL_ROWS) if EQUAL_ROWS in df.columns else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(rows.alias(name))
 
 
 def grand_total(df: DataFrame, col: str | None = None, name: str = "total") -> DataFrame:
@@ -27,9 +32,13 @@ def grand_total(df: DataFrame, col: str | None = None, name: str = "total") -> D
 
 def mean_of(df: DataFrame, col, decimals: int = 3, name: str = "mean") -> DataFrame:
     """One row: the mean of ``col`` skipping nulls, rounded halves toward zero.
-    An empty input gives a null mean."""
+    An empty input gives a null mean.  Each row counts ``equal_rows`` times if
+    ``df`` has that column."""
     c = F.col(col) if isinstance(col, str) else col
-    return df.agg(round_half_down(F.avg(c), decimals).alias(name))
+    mean = F.avg(c)
+    if EQUAL_ROWS in df.columns:
+        mean = F.sum(c * F.col(EQUAL_ROWS)) / F.sum(F.when(c.isNotNull(), F.col(EQUAL_ROWS)))
+    return df.agg(round_half_down(mean, decimals).alias(name))
 
 
 def share_by(df: DataFrame, keys: list, within: list | None = None, decimals: int = 3, name: str = "share") -> DataFrame:

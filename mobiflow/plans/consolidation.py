@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.codes import well_formed_country
-from mobiflow.operators.aggregates import count_by
+from mobiflow.operators.aggregates import EQUAL_ROWS, count_by
 from mobiflow.operators.joins import mark_possible_matches, mark_possible_repeats
 from mobiflow.operators.windows import top_per_group
-from mobiflow.plans.reports import HOME, HOST, STANDARD_REPORTS
+from mobiflow.plans.reports import COUNTED_REPORTS, HOME, HOST, STANDARD_REPORTS
 from mobiflow.schema import FIELDS
+from mobiflow.session import written_once
 
 # Ends the name of a file that sends records again.
 CORRECTION_SUFFIX = "_r.csv"
@@ -43,10 +44,16 @@ def consolidate(rows: DataFrame) -> DataFrame:
 
 
 def _figures(m: DataFrame, side: str) -> DataFrame:
-    """(report, row_key, <side>): every figure of the standard reports."""
+    """(report, row_key, <side>): every figure of the standard reports.
+
+    Reports that only count share one pass over ``m`` for each set of columns.
+    """
+    inputs = {}
+    for columns, names in COUNTED_REPORTS.items():
+        inputs |= dict.fromkeys(names, written_once(count_by(m, *columns, name=EQUAL_ROWS)))
     parts = []
     for name, (report, keys) in STANDARD_REPORTS.items():
-        found = report(m)
+        found = report(inputs.get(name, m))
         (figure,) = set(found.columns) - set(keys)
         parts.append(found.select(F.lit(name).alias("report"), F.concat_ws("\t", *keys).alias("row_key"), F.col(figure).cast("double").alias(side)))
     return reduce(DataFrame.unionByName, parts)

@@ -67,10 +67,8 @@ def received_by_institution(m: DataFrame, country: str = "ES", prefix: str = "E"
 
 def destination_flows(m: DataFrame) -> DataFrame:
     """Rows per (home country, destination) over rows with a destination."""
-    rows = m.select(F.col(HOME).alias("country"), destination().alias("destination")).where(
-        F.col("destination").isNotNull()
-    )
-    return count_by(rows, "country", "destination")
+    rows = m.withColumn("destination", destination()).where(F.col("destination").isNotNull())
+    return count_by(rows, F.col(HOME).alias("country"), "destination")
 
 
 def preferred_destination(m: DataFrame, ties: str = "all") -> DataFrame:
@@ -222,3 +220,14 @@ STANDARD_REPORTS = {
     "country_companions": (country_companions, ["label"]),
     "university_companions": (university_companions, ["label"]),
 }
+
+# Columns -> reports that read no others and only count rows or average whole
+# numbers.  They give the same over a table of these columns in which equal rows
+# stand once, with their number as ``equal_rows``; it has far fewer rows.
+COUNTED_REPORTS = {
+    (HOME, HOST, "country_of_work_placement", "mobility_type", "study_level"): [
+        "sent_by_country", "received_by_country", "sent_received_ratio", "preferred_destination", "type_level_share",
+    ],
+    (HOME, "gender", "age"): ["average_age", "average_age_sent", "gender_share", "gender_share_sent"],
+    (HOST, "country_of_work_placement", "mobility_type", "gender", "age"): ["average_age_received", "gender_share_received"],
+}

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobiflow import jobs
-from mobiflow.plans import consolidation, planning
-from mobiflow.plans.reports import STANDARD_REPORTS
+from mobiflow.operators.aggregates import EQUAL_ROWS, count_by
+from mobiflow.plans import consolidation, ingest, planning
+from mobiflow.plans.reports import COUNTED_REPORTS, STANDARD_REPORTS
 from mobiflow.schema import EXCHANGE_SCHEMA, FIELDS
 from mobiflow.sinks import runs
+from tests.fixtures import GOLDEN_LINES, records_df
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,30 @@ def test_report_changes_equal_a_comparison_by_hand(everything):
     assert consolidation.report_changes(clean, clean).count() == 0
 
 
+@pytest.mark.parametrize("lines", [GOLDEN_LINES * 2 + GOLDEN_LINES[:4] + [";;;;;;", "X;FR;-5;M;2;C;Y"], []])
+def test_reports_over_counted_rows_equal_those_over_all(spark, lines):
+    m = ingest.ingest_records(records_df(spark, lines)).cache()
+    # Texts are never null after typing; other tables may hold nulls.
+    m = m.unionByName(m.limit(3).withColumns({c: F.lit(None).cast(m.schema[c].dataType) for c in FIELDS})).cache()
+    for columns, names in COUNTED_REPORTS.items():
+        counted = count_by(m, *columns, name=EQUAL_ROWS)
+        for name in names:
+            report = STANDARD_REPORTS[name][0]
+            assert report(counted).dtypes == report(m).dtypes
+            assert _rows(report(counted)) == _rows(report(m)), name
+
+
+def test_counting_reports_share_a_pass(spark, everything, scratch):
+    everything.limit(50).write.parquet(f"{scratch}/old")
+    everything.limit(40).write.parquet(f"{scratch}/new")
+    changes = consolidation.report_changes(*(spark.read.parquet(f"{scratch}/{side}") for side in ("old", "new")))
+    leaves = changes._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [leaves.apply(i).relation().location().inputFiles()[0] for i in range(leaves.size())]
+    read = sum(f"{scratch}/old" in file for file in files)
+    # One for each report that needs more than counts, and one more for the total of a share.
+    assert 0 < read <= len(STANDARD_REPORTS) - sum(map(len, COUNTED_REPORTS.values())) + 1
+
+
 def _stays(spark, stays):
     """Typed rows of study stays made up for the test: (host, country, start, months, grant)."""
     blank = dict.fromkeys(EXCHANGE_SCHEMA.names)
