Coarsen open-data lines in one chain of sums (open_data_table)

Symptom: open_data_table built the consolidated table and its first sums three times, and the second sums twice, once for each level of detail.
Evidence: Over 5.4 million records three stages each read the table and each wrote the same 164 MB to the shuffle; two more each wrote the same 31 MB.
Fix: Lines that enough students share go through the later steps unchanged beside the rare ones, so the details need no union of three plans.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2198 -> 1875 s, shuffle 3.94 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.60 GB, longest task 74 -> 79 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10042 -> 8075 s, shuffle 24.47 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 46.08 -> 27.38 GB, longest task 65 -> 84 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2284 -> 1495 s, shuffle 3.92 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 4.56 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -92,27 +92,27 @@ def open_data_table(m: DataFrame, k: int = 5) -> DataFrame:
 
     Combinations that fewer share lose the home institution, then the age;
     what is still rare is withheld.  A mean over fewer than ``k`` values is
-    null.  Each step adds up the sums of the one before, so the records are
-    read and shuffled once.
+    null.  Each step adds up the sums of the one before and passes on the lines
+    that are already released, so the records are read and shuffled once.
     """
     length, grant = stay_length(), grant_amount()
     keys = ["home_institution", HOME, "destination", "gender", "age", "study_level", "mobility_type"]
     sums = ["students", "lengths", "total_length", "grants", "total_grant"]
-    left = m.withColumn("destination", destination()).groupBy(*keys).agg(
+    lines = m.withColumn("destination", destination()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("students"),
         F.count_if(length > 0).alias("lengths"),
         F.sum(F.when(length > 0, length)).alias("total_length"),
         F.count(grant).alias("grants"),
         F.sum(grant).alias("total_grant"),
     )
-    released = []
-    for detail, dropped in ((1, None), (2, "home_institution"), (3, "age")):
-        if dropped:
-            blank = left.withColumn(dropped, F.lit(None).cast(left.schema[dropped].dataType))
-            left = blank.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
-        released.append(left.where(F.col("students") >= k).withColumn("detail", F.lit(detail)))
-        left = left.where(F.col("students") < k)
-    lines = released[0].unionByName(released[1]).unionByName(released[2])
+    lines = lines.withColumn("detail", F.lit(1))
+    released = F.col("students") >= k
+    for detail, dropped in ((2, "home_institution"), (3, "age")):
+        coarser = lines.withColumns(
+            {"detail": F.when(released, F.col("detail")).otherwise(detail), dropped: F.when(released, F.col(dropped))}
+        )
+        lines = coarser.groupBy("detail", *keys).agg(*(F.sum(c).alias(c) for c in sums))
+    lines = lines.where(released)
     means = (
         F.when(F.col(n) >= k, F.col(total) / F.col(n)).alias(name)
         for n, total, name in (("lengths", "total_length", "mean_length"), ("grants", "total_grant", "mean_grant"))

@@ -1,5 +1,6 @@
 """Laws of the consolidated table and of the reports built on it."""
 
+import collections
 import random
 
 import pytest
@@ -128,6 +129,28 @@ def test_open_data_is_published_only_when_safe(spark, everything, scratch):
     assert _rows(runs.read_current(spark, f"{scratch}/open")) == before
 
 
+def test_open_data_lines_equal_a_count_by_hand(spark):
+    draw = random.Random(5)
+    blank = dict.fromkeys(EXCHANGE_SCHEMA.names) | {"study_level": "1", "mobility_type": "S", "country_of_host_institution": "SE"}
+    # Students made up for the test; some have no institution, age or country.
+    students = [(draw.choice(["a", "a", "a", "a", "b", "", None]), draw.choice(["ES", "FR", None]), draw.choice([*[21, 22, 23] * 9, *range(20, 60), None])) for _ in range(400)]
+    rows = [blank | {"home_institution": h, "country_of_home_institution": c, "age": a, "study_grant": 2.0, "length_study_period": draw.choice([3.0, None])} for h, c, a in students]
+    m = spark.createDataFrame([tuple(r[c] for c in EXCHANGE_SCHEMA.names) for r in rows], EXCHANGE_SCHEMA)
+    wanted, left = {}, students
+    for detail in (1, 2, 3):
+        left = [(h if detail < 2 else None, c, a if detail < 3 else None) for h, c, a in left]
+        counts = collections.Counter(left)
+        wanted |= {(detail, *key): n for key, n in counts.items() if n >= 5}
+        left = [key for key in left if counts[key] < 5]
+    lines = planning.open_data_table(m, 5)
+    found = lines.collect()
+    assert len(found) == len(wanted) and {r.detail for r in found} == {1, 2, 3}
+    assert {(r.detail, r.home_institution, r.country_of_home_institution, r.age): r.students for r in found} == wanted
+    assert {r.mean_grant for r in found} == {2.0} and {r.mean_length for r in found} == {3.0, None}
+    # The table is read once for all three details.
+    assert lines._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_completing_twice_changes_no_code(everything):
     once = consolidation.complete_countries(everything).cache()
     twice = consolidation.complete_countries(once.drop("home_filled", "host_filled"))
