@@ -74,11 +74,13 @@ def usual_countries(m: DataFrame) -> DataFrame:
 
     Sending and receiving count alike; of equally frequent codes the smallest is taken.
     """
-    seen = [
-        m.select(F.col(code).alias("institution"), F.col(country).alias("usual"))
-        for code, country in (("home_institution", HOME), ("host_institution", HOST))
-    ]
-    named = seen[0].unionByName(seen[1]).where(~F.col("institution").isin(NO_INSTITUTION) & well_formed_country("usual"))
+    seen = F.array(
+        *(
+            F.struct(F.col(code).alias("institution"), F.col(country).alias("usual"))
+            for code, country in (("home_institution", HOME), ("host_institution", HOST))
+        )
+    )
+    named = m.select(F.inline(seen)).where(~F.col("institution").isin(NO_INSTITUTION) & well_formed_country("usual"))
     counts = count_by(named, "institution", "usual")
     return top_per_group(counts, ["institution"], "n", ties="first", tiebreak=["usual"]).select("institution", "usual")
 
@@ -89,7 +91,9 @@ def complete_countries(m: DataFrame) -> DataFrame:
     ``home_filled`` and ``host_filled`` tell whether a code was replaced.
     Without a usual country a code stays as it is.
     """
-    usual, columns = usual_countries(m), m.columns
+    # Both lookups read this table.  Spark knows its size once it is written, and
+    # moves no records to look institutions up unless there are very many.
+    usual, columns = written_once(usual_countries(m)), m.columns
     # Rows whose codes are both well-formed need no institution looked up.
     complete = F.coalesce(well_formed_country(HOME) & well_formed_country(HOST), F.lit(False))
     whole = m.where(complete).withColumns({"home_filled": F.lit(False), "host_filled": F.lit(False)})

@@ -156,3 +156,18 @@ def test_completing_twice_changes_no_code(everything):
     twice = consolidation.complete_countries(once.drop("home_filled", "host_filled"))
     assert once.where("home_filled or host_filled").count() > 0
     assert _rows(twice.select(*FIELDS)) == _rows(once.select(*FIELDS))
+
+
+def test_countries_come_from_both_sides_without_moving_records(spark, scratch):
+    blank = dict.fromkeys(EXCHANGE_SCHEMA.names)
+    # Codes made up for the test: (home institution, its country, host institution, its country).
+    codes = [("a", "ES", "b", "FR"), ("b", "IT", "a", "ES"), ("a", "PT", "b", "it"), ("b", "", "a", ""), ("c", "x", "", "?"), (None, "", "???", "DE"), ("", "", "a", "-")]
+    names = ["home_institution", "country_of_home_institution", "host_institution", "country_of_host_institution"]
+    rows = [blank | dict(zip(names, c)) | {"line_no": i} for i, c in enumerate(codes)]
+    spark.createDataFrame([tuple(r[c] for c in EXCHANGE_SCHEMA.names) for r in rows], EXCHANGE_SCHEMA).write.parquet(f"{scratch}/m")
+    found = consolidation.complete_countries(spark.read.parquet(f"{scratch}/m"))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r[names[1]], r[names[3]], r.home_filled, r.host_filled) for r in found.orderBy("line_no").collect()] == [
+        ("ES", "FR", False, False), ("IT", "ES", False, False), ("PT", "FR", False, True), ("FR", "ES", True, True),
+        ("x", "?", False, False), ("", "DE", False, False), ("", "ES", False, True),
+    ]
