@@ -22,6 +22,13 @@ PLACE = ["origin", "source_file", "line_no"]
 NO_INSTITUTION = ["", "???"]
 
 
+def _loaded_once(rows: DataFrame) -> DataFrame:
+    """One row for each place in a delivery; only rows that may repeat are shuffled."""
+    marked = mark_possible_repeats(rows, PLACE)
+    again = marked.where("may_repeat").dropDuplicates(PLACE)
+    return marked.where("not may_repeat").unionByName(again).drop("may_repeat")
+
+
 def consolidate(rows: DataFrame) -> DataFrame:
     """Typed rows of all deliveries, each exchange as often as it was reported.
 
@@ -30,17 +37,15 @@ def consolidate(rows: DataFrame) -> DataFrame:
     equal rows within the originals are different students and stay.
 
     Only rows that may have been loaded again, corrections and the originals
-    that may equal one are shuffled.  ``rows`` is read several times.
+    that may equal one are shuffled.  ``rows`` is read several times, but the
+    corrections, which several steps need, are picked out and written once.
     """
-    marked = mark_possible_repeats(rows, PLACE)
-    again = marked.where("may_repeat").dropDuplicates(PLACE)
-    once = marked.where("not may_repeat").unionByName(again).drop("may_repeat")
     resent = F.col("source_file").endswith(CORRECTION_SUFFIX)
-    originals, corrections = once.where(~resent), once.where(resent).alias("c")
-    similar = mark_possible_matches(rows.where(~resent).select(*FIELDS), rows.where(resent), FIELDS)
+    originals, corrections = rows.where(~resent), written_once(rows.where(resent))
+    similar = mark_possible_matches(originals.select(*FIELDS), corrections, FIELDS)
     known = similar.where("may_match").select(*FIELDS).distinct().alias("o")
     equal = reduce(lambda a, b: a & b, (F.col(f"c.{c}").eqNullSafe(F.col(f"o.{c}")) for c in FIELDS))
-    return originals.unionByName(corrections.join(known, equal, "left_anti"))
+    return _loaded_once(originals).unionByName(_loaded_once(corrections).alias("c").join(known, equal, "left_anti"))
 
 
 def _figures(m: DataFrame, side: str) -> DataFrame:

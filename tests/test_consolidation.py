@@ -34,6 +34,23 @@ def test_loading_and_sending_again_changes_nothing(everything):
     assert _rows(once.where("source_file not like '%r.csv'").select(*places)) == _rows(originals.select(*places).distinct())
 
 
+def test_corrections_are_picked_out_once(spark, everything, scratch):
+    originals = everything.where("source_file not like '%r.csv'").limit(30)
+    originals.write.parquet(f"{scratch}/rows")
+    # Made-up corrections: one equals an original and one does not, both loaded twice.
+    two = originals.orderBy("source_file", "line_no").limit(2).withColumns(
+        {"source_file": F.lit("again_r.csv"), "line_no": F.monotonically_increasing_id(), "age": F.when(F.monotonically_increasing_id() == 0, F.col("age")).otherwise(777)}
+    )
+    two.unionByName(two).write.mode("append").parquet(f"{scratch}/rows")
+    once = consolidation.consolidate(spark.read.parquet(f"{scratch}/rows"))
+    assert [r.age for r in once.where("source_file = 'again_r.csv'").collect()] == [777]
+    leaves = once._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = [leaves.apply(i).relation().location().inputFiles()[0] for i in range(leaves.size())]
+    # Rows loaded once, rows loaded again, the count of places and the originals like a correction;
+    # the last two stand in the plan twice and run once.
+    assert sum(f"{scratch}/rows" in file for file in files) <= 6
+
+
 def test_report_changes_equal_a_comparison_by_hand(everything):
     clean = consolidation.consolidate(everything).cache()
     wanted = set()
